@@ -540,3 +540,62 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     if mismatched:
         raise ValueError("the CSV and JSON copies of the report differ")
     return csv_copy
+
+
+# ---------------------------------------------------------------- daily payment report
+
+
+def stage_payment_trips(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    """Yellow and green trips in [start, end) with payment names, one row per distinct
+    (pickup, dropoff, pickup zone, dropoff zone, fare) with NULLs equal: the smallest
+    (taxi_type, payment name) wins."""
+    from farebox.operators.windows import deduplicate
+
+    parts = []
+    for s in ["yellow", "green"]:
+        t = trips(spark, folder, s, [PICKUP[s], DROPOFF[s], "PULocationID", "DOLocationID", "fare_amount", "payment_type"])
+        parts.append(t.where(in_period(PICKUP[s], start, end)).select(
+            F.lit(s).alias("taxi_type"), F.col(PICKUP[s]).alias("pickup_datetime"),
+            F.col(DROPOFF[s]).alias("dropoff_datetime"), F.col("PULocationID").alias("pickup_location_id"),
+            F.col("DOLocationID").alias("dropoff_location_id"), "fare_amount", "payment_type"))
+    both = parts[0].unionByName(parts[1])
+    codes = bounded_broadcast(read_table(spark, folder, "payment_codes").select(
+        F.col("payment_type").alias("__code"), F.col("description").alias("payment_type_name")).dropDuplicates(["__code"]))
+    named = both.join(codes, both.payment_type == codes.__code, "left").drop("__code")
+    key = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"]
+    return deduplicate(named, key, [F.col("taxi_type").asc_nulls_last(), F.col("payment_type_name").asc_nulls_last()])
+
+
+class CheckFailed(AssertionError):
+    pass
+
+
+def daily_payment_report(spark: SparkSession, folder: str, start: str = "2019-01-01", end: str = "2020-01-01") -> DataFrame:
+    """Stage, check, report and check again; both tables are replaced on every run."""
+    root = run_folder(spark, "daily_payment_report")
+    stage_payment_trips(spark, folder, start, end).write.mode("overwrite").parquet(f"{root}/staging")
+    staged = spark.read.parquet(f"{root}/staging")
+    nulls, rows = staged.agg(F.count_if(F.col("pickup_datetime").isNull()), F.count(F.lit(1))).first()
+    if nulls or not rows:
+        raise CheckFailed(f"staging checks failed: {nulls} NULL pickups, {rows} rows")
+    report = staged.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type",
+                            F.col("payment_type_name").alias("payment_type")).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("fare_amount").alias("total_fare"),
+        F.avg("fare_amount").alias("avg_fare"))
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    out = spark.read.parquet(f"{root}/report")
+    if out.where(F.col("trip_count") < 0).limit(1).count():
+        raise CheckFailed("report check failed: negative trip_count")
+    return out
+
+
+DAILY_PAYMENT_REPORT_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS taxi_type, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID AS pu, DOLocationID AS do_, fare_amount, payment_type FROM yellow_trips
+  UNION ALL SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount, payment_type FROM green_trips),
+n AS (SELECT t.*, c.description AS payment_type_name FROM t LEFT JOIN payment_codes c ON t.payment_type = c.payment_type
+  WHERE p >= TIMESTAMP '2019-01-01' AND p < TIMESTAMP '2020-01-01'),
+r AS (SELECT *, row_number() OVER (PARTITION BY p, d, pu, do_, fare_amount ORDER BY taxi_type NULLS LAST, payment_type_name NULLS LAST) AS rn FROM n)
+SELECT CAST(p AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type, count(*) AS trip_count,
+       sum(fare_amount) AS total_fare, avg(fare_amount) AS avg_fare FROM r WHERE rn = 1 GROUP BY 1, 2, 3
+"""

@@ -65,11 +65,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", infer).csv(path)
 
 
-def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Union Parquet files whose columns differ, by column name: one scan with the declared
-    schema. Columns a file lacks read as NULL, and narrower stored types (int, float) are
-    widened on read; the result is cast to the declared types."""
-    return spark.read.schema(schema).parquet(*paths)
+def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], read_schema: T.StructType,
+                         output_schema: T.StructType) -> DataFrame:
+    """Union Parquet files whose columns differ, by column name, in one scan.
+
+    ``read_schema`` names every column with the widest type any file stores it as; columns a
+    file lacks read as NULL and narrower stored types (int as double, say) are widened by the
+    reader. The result is cast to ``output_schema`` (whole doubles become integers exactly).
+    """
+    df = spark.read.schema(read_schema).parquet(*paths)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in output_schema.fields])
 
 
 def read_json_records(spark: SparkSession, path: str, selector: str, schema: T.StructType) -> DataFrame:
