@@ -260,7 +260,7 @@ def trip_warehouse_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["fct_monthly_zone_revenue"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect)
 
 _STAGED_TRIPS_SQL = """
 WITH green AS (

@@ -138,6 +138,7 @@ def test_compare_tables_multiset(spark):
 
 
 def test_delimited_short_messages_and_round_trip(spark):
+    # Made-up messages; the second is deliberately cut short.
     df = spark.createDataFrame([("2, 2025-03-10 00:00:52, 2025-03-10 00:15:52, 2, 3.25, 1, 14.92",), ("1, bad",), ("",)],
                                "msg_value string")
     out = messages.decode_delimited(df).select("vendor_id", "pickup_datetime", "total_amount",
@@ -148,6 +149,7 @@ def test_delimited_short_messages_and_round_trip(spark):
 
 
 def test_ride_json_validity(spark):
+    # Made-up messages, some deliberately truncated or mistyped.
     vals = ['{"PULocationID": 1, "DOLocationID": 2, "trip_distance": 1.5, "total_amount": "9.5", "tpep_pickup_datetime": 1741565042363}',
             '{"PULocationID": 1, "tpep_pickup_datetime": 1741565042363}',
             '{"DOLocationID": 2, "tpep_pickup_datetime": 1741565042363}',
