@@ -26,10 +26,12 @@ def merge_insert_new(target_keys: DataFrame | None, source: DataFrame, key: str)
 
 def first_file_rows(batch: DataFrame, key: str, order: str) -> DataFrame:
     """Rows of a multi-file batch that a file-by-file insert-only load in ``order`` would add:
-    those from the earliest file holding their key. One shuffle on the key replaces one merge
-    per file."""
-    first = F.min(order).over(Window.partitionBy(key))
-    return batch.withColumn("__first", first).where(F.col(order) == F.col("__first")).drop("__first")
+    those from the earliest file holding their key. One partial aggregate per key and a join
+    back replace one merge per file; a key repeated across many rows is combined map-side,
+    and the join back is split by adaptive skew handling if one key is very large."""
+    first = batch.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("__first"))
+    joined = batch.join(first, F.col(key).eqNullSafe(F.col("__key")), "inner")
+    return joined.where(F.col(order) == F.col("__first")).drop("__key", "__first")
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
