@@ -88,13 +88,15 @@ def merge_snapshots(history: DataFrame | None, captures: DataFrame, key: str, ch
         open_rows = history.where(F.col("valid_to").isNull()).select(F.col(key), *check_cols,
                                                                      F.col("valid_from").alias("__at"))
         caps = open_rows.unionByName(caps)
-    w = Window.partitionBy(key).orderBy("__at")
+    # Check columns break ties between different rows captured at the same time.
+    order = [F.col("__at"), *[F.col(c).asc_nulls_last() for c in check_cols]]
+    w = Window.partitionBy(key).orderBy(*order)
     same = F.lit(True)
     for c in check_cols:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     changed = caps.withColumn("__first", F.lag("__at").over(w).isNull()).withColumn("__same", same)
     versions = changed.where(F.col("__first") | ~F.col("__same"))
-    w2 = Window.partitionBy(key).orderBy("__at")
+    w2 = Window.partitionBy(key).orderBy(*order)
     out = versions.select(F.col(key), *check_cols, F.col("__at").alias("valid_from"),
                           F.lead("__at").over(w2).alias("valid_to"))
     if history is not None:

@@ -62,8 +62,9 @@ def compare(spark_df, con, sql: str, columns: list[str] | None = None, rel=1e-9,
     """Assert the Spark result equals the SQL result as a multiset of rows (doubles with tolerance)."""
     columns = columns or spark_df.columns
     got = _rows([r.asDict() for r in spark_df.select(*columns).collect()], columns)
-    exp_df = con.execute(sql).fetchdf()
-    exp_records = exp_df.astype(object).where(exp_df.notna(), None).to_dict("records")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    exp_records = [dict(zip(names, r)) for r in cur.fetchall()]
     exp = _rows(exp_records, columns)
     assert len(got) == len(exp), f"row count {len(got)} != expected {len(exp)}"
     got_s = sorted(got, key=_round_key)
