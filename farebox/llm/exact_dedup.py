@@ -35,9 +35,9 @@ def _bits(digest: Column, blocks: int) -> tuple[Column, Column, Column]:
             F.shiftright(spread, 20).bitwiseAND(F.lit(BITS_PER_BLOCK - 1)).cast("int"))
 
 
-def repeat_filter(digests: DataFrame, column: str, bits_per_row: int = 32,
-                  max_blocks: int = 8192) -> tuple[DataFrame, int]:
-    """Bits set by two or more rows: one 4 KiB bitmap per block, and the number of blocks.
+def repeat_filter(digests: DataFrame, column: str, bits_per_row: int = 32, max_blocks: int = 8192,
+                  least: int = 2) -> tuple[DataFrame, int]:
+    """Bits set by ``least`` or more rows: one 4 KiB bitmap per block, and the number of blocks.
 
     The filter holds at most ``max_blocks`` * 4 KiB (32 MiB), whatever the table's size. Beyond
     about ``max_blocks`` * 1024 rows it fills up and more single rows are shuffled.
@@ -45,7 +45,7 @@ def repeat_filter(digests: DataFrame, column: str, bits_per_row: int = 32,
     blocks = max(1, min(max_blocks, -(-digests.count() * bits_per_row // BITS_PER_BLOCK)))
     block, first, second = _bits(F.col(column), blocks)
     shared = (digests.select(block.alias("block"), F.explode(F.array_distinct(F.array(first, second))).alias("bit"))
-              .groupBy("block", "bit").count().where("count > 1"))
+              .groupBy("block", "bit").count().where(F.col("count") >= least))
     return shared.groupBy("block").agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("bitmap")), blocks
 
 
