@@ -84,7 +84,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = 75) -> bool:
 
 def _keys(found: np.ndarray) -> np.ndarray:
     """The table-key halves of a set: one per group, the left collection first."""
-    least = np.array([(found * r).min() for r in _RANDOM[WIDTH:]]).reshape(-1, PER_GROUP)
+    least = np.min([(found[i:i + 4096] * _RANDOM[WIDTH:, None]).min(axis=1) for i in range(0, len(found), 4096)], axis=0).reshape(-1, PER_GROUP)
     return _mix((least * _RANDOM[:PER_GROUP]).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
