@@ -128,10 +128,10 @@ def sum_nulls_as_zero(*cols: str | Column) -> Column:
 
 
 def haversine_miles(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_MILES) -> Column:
-    """Great-circle distance on a sphere, inputs in degrees."""
+    """Great-circle distance on a sphere, inputs in degrees; NULL when any coordinate is."""
     la1, lo1, la2, lo2 = (F.radians(col_of(x)) for x in (lat1, lon1, lat2, lon2))
     a = F.pow(F.sin((la2 - la1) / 2), 2) + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.when(a.isNotNull(), F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a))))
 
 
 def url_host(c: str | Column) -> Column:

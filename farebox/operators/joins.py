@@ -1,5 +1,4 @@
-"""Lookup joins. Lookups are broadcast only after their row count is checked against a bound;
-a lookup over the bound falls back to a shuffled join chosen by Spark."""
+"""Lookup joins. Spark broadcasts a lookup when its measured size is below its own threshold."""
 
 from __future__ import annotations
 
@@ -8,23 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when the bound fails.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def enrich_lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, columns: Mapping[str, str],
-                  how: str = "left", defaults: Mapping[str, object] | None = None,
-                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  how: str = "left", defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Add ``columns`` (dim column -> output name) from a lookup matched on one key.
 
     ``defaults`` fills output columns when no lookup row matches.
@@ -33,17 +17,17 @@ def enrich_lookup(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, co
     picked = dim.select(F.col(right_on).alias(key), *[F.col(src).alias(dst) for src, dst in columns.items()])
     # One lookup row per key keeps the join from multiplying trips.
     picked = picked.dropDuplicates([key])
-    out = df.join(bounded_broadcast(picked, max_rows), F.col(left_on) == F.col(key), how).drop(key)
+    out = df.join(picked, F.col(left_on) == F.col(key), how).drop(key)
     for name, value in (defaults or {}).items():
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
     return out
 
 
 def enrich_roles(df: DataFrame, dim: DataFrame, key: str, roles: Mapping[str, str],
-                 columns: Sequence[str], how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 columns: Sequence[str], how: str = "left") -> DataFrame:
     """Join one dimension several times, once per role: ``roles`` maps a column of ``df``
     to the prefix of the columns it brings (e.g. pickup_location_id -> pickup_)."""
-    small = bounded_broadcast(dim.select(key, *columns).dropDuplicates([key]), max_rows)
+    small = dim.select(key, *columns).dropDuplicates([key])
     out = df
     for col_name, prefix in roles.items():
         k = f"__{prefix}key"

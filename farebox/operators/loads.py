@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
 
 
 def merge_insert_new(target_keys: DataFrame | None, source: DataFrame, key: str) -> DataFrame:
@@ -47,8 +46,8 @@ def rows_after_cursor(source: DataFrame, target: DataFrame | None, cursor: str,
     driver."""
     if full_refresh or target is None:
         return source
-    latest = target.agg(F.max(cursor)).first()[0]
-    return source if latest is None else source.where(F.col(cursor) > F.lit(latest))
+    latest = target.agg(F.max(cursor).cast("string")).first()[0]  # as text: no shift by the driver's time zone
+    return source if latest is None else source.where(F.col(cursor) > F.lit(latest).cast(source.schema[cursor].dataType))
 
 
 def replace_interval(target: DataFrame, source: DataFrame, ts: str, start: str, end: str) -> DataFrame:
@@ -88,8 +87,10 @@ def merge_snapshots(history: DataFrame | None, captures: DataFrame, key: str, ch
         open_rows = history.where(F.col("valid_to").isNull()).select(F.col(key), *check_cols,
                                                                      F.col("valid_from").alias("__at"))
         caps = open_rows.unionByName(caps)
-    # Check columns break ties between different rows captured at the same time.
-    order = [F.col("__at"), *[F.col(c).asc_nulls_last() for c in check_cols]]
+    # Of different rows for one key in one capture, the smallest by the checked columns counts.
+    one = Window.partitionBy(key, "__at").orderBy(*[F.col(c).asc_nulls_last() for c in check_cols])
+    caps = caps.withColumn("__nth", F.row_number().over(one)).where("__nth = 1").drop("__nth")
+    order = [F.col("__at")]
     w = Window.partitionBy(key).orderBy(*order)
     same = F.lit(True)
     for c in check_cols:
@@ -126,19 +127,19 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target_path:
     """
     staged = f"{staging_root}/staged-{uuid.uuid4().hex}"
     new_content.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    content = spark.read.parquet(staged)
+    content = spark.read.schema(new_content.schema).parquet(staged)  # a staged copy may hold no file at all
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target_path))
     present = content.select(partition_col).distinct()
-    emptied = [r[0] for r in affected.join(bounded_broadcast(present), partition_col, "left_anti").collect()]
+    emptied = [r[0] for r in affected.join(present, partition_col, "left_anti").collect()]
     if emptied:
         table = f"replace_{uuid.uuid4().hex}"
         spark.catalog.createTable(table, path=target_path, source="parquet")
         try:
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            cols = [c for c in spark.table(table).columns if c != partition_col]
+            nothing = spark.createDataFrame([], spark.table(table).drop(partition_col).schema)
             for value in emptied:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = '{value}') "
-                          f"SELECT {', '.join(cols)} FROM {table} WHERE false")
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = '{value}') SELECT * FROM {{nothing}}",
+                          nothing=nothing)
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.joins import bounded_broadcast
 
 
 def violation_counts(df: DataFrame, rules: Mapping[str, Column], name_col: str = "rule",
@@ -41,9 +40,8 @@ def accepted_value_violations(df: DataFrame, c: str, accepted: Sequence, count_c
 
 
 def orphan_rows(df: DataFrame, c: str, parent: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-NULL ``c`` has no ``key`` in ``parent`` (an anti join; parent broadcast
-    when its size allows)."""
-    keys = bounded_broadcast(parent.select(F.col(key).alias("__parent_key")).distinct())
+    """Rows whose non-NULL ``c`` has no ``key`` in ``parent`` (an anti join)."""
+    keys = parent.select(F.col(key).alias("__parent_key")).distinct()
     return df.where(F.col(c).isNotNull()).join(keys, F.col(c) == F.col("__parent_key"), "left_anti")
 
 
@@ -63,7 +61,7 @@ def scalar_checks(spark: SparkSession, checks: Sequence[tuple[str, Column, DataF
 
 def freshness(df: DataFrame, ts: str, now: datetime, warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
     """Newest time not after ``now``, its age in hours and a pass/warn/error grade."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: no shift by the driver's time zone
     newest = df.where(F.col(ts) <= now_lit).agg(F.max(ts).alias("newest"))
     age = (F.unix_micros(now_lit.cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))) / F.lit(3.6e9)
     return (newest.withColumn("age_hours", age.cast("double"))

@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import (accepted_value_violations, column_profile, compare_tables,
                                        contract_differences, duplicate_keys, freshness, not_null_counts,
                                        scalar_checks, violation_counts)
@@ -64,7 +63,7 @@ def orphan_zone_references(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(ids)
     counts = (parts[0].unionByName(parts[1]).where(F.col("location_id").isNotNull())
               .groupBy("service", "role", "location_id").agg(F.count(F.lit(1)).alias("rows")))
-    zones = bounded_broadcast(read_table(spark, folder, "taxi_zones", ["locationid"]).distinct())
+    zones = read_table(spark, folder, "taxi_zones", ["locationid"]).distinct()
     return counts.join(zones, counts.location_id == zones.locationid, "left_anti")
 
 
@@ -243,7 +242,7 @@ UNION ALL SELECT 'payment_types', count(*), count(payment_type) = count(*) AND c
 
 def trips_with_zone(spark: SparkSession, folder: str) -> DataFrame:
     t = read_table(spark, folder, "yellow_trips")
-    z = bounded_broadcast(read_table(spark, folder, "taxi_zones").select(
+    z = (read_table(spark, folder, "taxi_zones").select(
         F.col("locationid").alias("__loc"), F.col("borough").alias("pu_borough"), F.col("zone").alias("pu_zone"),
         F.col("service_zone").alias("pu_service_zone")).dropDuplicates(["__loc"]))
     return t.join(z, t.PULocationID == z.__loc, "left").drop("__loc")

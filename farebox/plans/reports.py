@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import elapsed, hour_start, month_start, round_half_up
 from farebox.operators.aggregates import (band_counts, date_series, histogram, measure_summary, numbered,
                                           pivot_counts, top_k, unpivot_columns)
-from farebox.operators.joins import bounded_broadcast
 from farebox.operators.sets import union_common, union_relations
 from farebox.operators.windows import neighbours, rank_rows, running_total
 from farebox.session import run_folder
@@ -153,7 +152,7 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, max
 
 def borough_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = trips(spark, folder, "yellow", ["PULocationID", "VendorID", "fare_amount"])
-    z = bounded_broadcast(zone_names(spark, folder).select(F.col("locationid"), F.col("borough").alias("pu_borough"))
+    z = (zone_names(spark, folder).select(F.col("locationid"), F.col("borough").alias("pu_borough"))
                           .dropDuplicates(["locationid"]))
     joined = t.join(z, t.PULocationID == z.locationid, "left")
     return joined.groupBy("pu_borough", "VendorID").agg(F.count(F.lit(1)).alias("trips"),
@@ -319,7 +318,7 @@ def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     both = numbered(most.unionByName(least),
                     [F.when(F.col("direction") == "most", -F.col("trips")).otherwise(F.col("trips")), F.col("PULocationID")],
                     partition_by=["direction"])
-    z = bounded_broadcast(zone_names(spark, folder).select("locationid", "zone").dropDuplicates(["locationid"]))
+    z = zone_names(spark, folder).select("locationid", "zone").dropDuplicates(["locationid"])
     out = both.join(z, both.PULocationID == z.locationid, "left")
     return out.select("direction", F.col("position").cast("int").alias("position"), "PULocationID", "zone", "trips")
 
@@ -351,7 +350,7 @@ FROM green_trips WHERE trip_distance < 100 GROUP BY 1 ORDER BY max_distance DESC
 def top_revenue_zones(spark: SparkSession, folder: str) -> DataFrame:
     t = trips(spark, folder, "green", ["lpep_pickup_datetime", "PULocationID", "total_amount"])
     t = t.where(in_period("lpep_pickup_datetime", "2019-10-01", "2019-11-01"))
-    z = bounded_broadcast(zone_names(spark, folder).select("locationid", "zone"))
+    z = zone_names(spark, folder).select("locationid", "zone")
     per_zone = t.join(z, t.PULocationID == z.locationid, "inner").groupBy("zone").agg(
         F.sum("total_amount").alias("revenue"))
     return top_k(per_zone, [F.col("revenue").desc_nulls_last(), F.col("zone").asc_nulls_last()], 3)
@@ -367,7 +366,7 @@ GROUP BY 1 ORDER BY revenue DESC NULLS LAST, zone ASC NULLS LAST LIMIT 3
 def top_tip_destination(spark: SparkSession, folder: str, origin: int = 161) -> DataFrame:
     t = trips(spark, folder, "green", ["lpep_pickup_datetime", "PULocationID", "DOLocationID", "tip_amount"])
     t = t.where((F.col("PULocationID") == origin) & in_period("lpep_pickup_datetime", "2019-10-01", "2019-11-01"))
-    z = bounded_broadcast(zone_names(spark, folder).select("locationid", F.col("zone").alias("dropoff_zone"))
+    z = (zone_names(spark, folder).select("locationid", F.col("zone").alias("dropoff_zone"))
                           .dropDuplicates(["locationid"]))
     joined = t.join(z, t.DOLocationID == z.locationid, "left")
     best = top_k(joined, [F.col("tip_amount").desc_nulls_last(), F.col("dropoff_zone").asc_nulls_last()], 1)
@@ -383,7 +382,7 @@ ORDER BY t.tip_amount DESC NULLS LAST, z.zone ASC NULLS LAST LIMIT 1
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     t = trips(spark, folder, "green", ["PULocationID", "DOLocationID"])
-    z = bounded_broadcast(zone_names(spark, folder).select("locationid", "zone").dropDuplicates(["locationid"]))
+    z = zone_names(spark, folder).select("locationid", "zone").dropDuplicates(["locationid"])
     pu = z.select(F.col("locationid").alias("pu_id"), F.col("zone").alias("pu_zone"))
     do = z.select(F.col("locationid").alias("do_id"), F.col("zone").alias("do_zone"))
     joined = t.join(pu, t.PULocationID == pu.pu_id, "left").join(do, t.DOLocationID == do.do_id, "left")
@@ -504,7 +503,7 @@ def hourly_service_comparison(spark: SparkSession, folder: str, since: str = "20
     y = hourly_revenue(spark, folder, "yellow", since).withColumnsRenamed(
         {"amount": "yellow_amount", "number_records": "yellow_number_records"})
     joined = g.join(y, ["hour", "zone"], "full_outer")
-    z = bounded_broadcast(zone_names(spark, folder).select("locationid", "borough", F.col("zone").alias("zone_name")))
+    z = zone_names(spark, folder).select("locationid", "borough", F.col("zone").alias("zone_name"))
     out = joined.join(z, joined.zone == z.locationid, "inner")
     return out.select("hour", "zone", "green_amount", "green_number_records", "yellow_amount",
                       "yellow_number_records", "borough", "zone_name")
@@ -559,7 +558,7 @@ def stage_payment_trips(spark: SparkSession, folder: str, start: str, end: str)
             F.col(DROPOFF[s]).alias("dropoff_datetime"), F.col("PULocationID").alias("pickup_location_id"),
             F.col("DOLocationID").alias("dropoff_location_id"), "fare_amount", "payment_type"))
     both = parts[0].unionByName(parts[1])
-    codes = bounded_broadcast(read_table(spark, folder, "payment_codes").select(
+    codes = (read_table(spark, folder, "payment_codes").select(
         F.col("payment_type").alias("__code"), F.col("description").alias("payment_type_name")).dropDuplicates(["__code"]))
     named = both.join(codes, both.payment_type == codes.__code, "left").drop("__code")
     key = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount"]

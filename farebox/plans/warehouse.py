@@ -125,8 +125,9 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("locationid").cast("int").alias("location_id"), "borough", "zone", "service_zone")
 
 
-def dim_vendors(fact: DataFrame) -> DataFrame:
-    vendors = fact.select("vendor_id").where(F.col("vendor_id").isNotNull()).distinct()
+def dim_vendors(trips: DataFrame) -> DataFrame:
+    """Vendors seen in trips. The vendor is part of the trip key, so staged trips have the fact's vendors."""
+    vendors = trips.select("vendor_id").where(F.col("vendor_id").isNotNull()).distinct()
     return vendors.select("vendor_id", map_codes("vendor_id", VENDOR_NAMES).alias("vendor_name"))
 
 
@@ -218,7 +219,7 @@ def dim_zones_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_vendors_job(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'dim_vendors')}/dim_vendors"
-    dim_vendors(_fact(spark, folder)).write.mode("overwrite").parquet(path)
+    dim_vendors(_staged(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -227,7 +228,7 @@ def stage_fhv_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_data_tests_job(spark: SparkSession, folder: str) -> DataFrame:
-    fact = _fact(spark, folder)
+    fact = fact_trips_job(spark, folder)
     zones = dim_zones(read_table(spark, folder, "taxi_zones"))
     return data_tests(fact, zones, monthly_zone_revenue(fact))
 
