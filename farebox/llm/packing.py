@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -63,6 +64,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One table of words for each Python worker, kept from task to task."""
+    return WordIds(path)
+
+
 class Packer:
     """Fills sequences from a pool of pieces (key, start, ids, doc_tokens, loss_tokens)."""
 
@@ -123,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
                         (F.col(loss_column).cast("long") if loss_column else F.lit(None).cast("long")).alias("loss"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, rows = WordIds(tokenizer), []
+        words, rows = word_ids(tokenizer), []
         sequence = TaskContext.get().partitionId() << 40
 
         def emit(pieces: list[tuple]) -> None:
