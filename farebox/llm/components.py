@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     chains shrink quickly. Labels stay in tables; only the number of changes reaches the driver.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")), "components")
-    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")), "components")
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component"))
     while True:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         lowered = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("new"))

@@ -151,24 +151,31 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     one = linked.groupBy("same", "n_shingles").agg(F.min("id").alias("class_id"))
     classes = linked.join(one, ["same", "n_shingles"]).where("id = class_id").dropDuplicates(["id"])
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    open_ = saved(buckets(classes), "near-dedup")
-    links, groups, centres = None, None, 1
-    while not open_.isEmpty():
+    open_ = saved(buckets(classes).withColumn("component", F.col("id")), "near-dedup")
+    links, groups, tested, centres = None, None, None, 1
+    while True:
+        mixed = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+        state = saved(open_.join(mixed, "bucket", "left_semi"), "near-dedup")
+        if state.isEmpty():
+            break
         # The best centres of each bucket meet its members of other components, each pair once.
-        state = open_ if groups is None else open_.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        state = state.withColumn("component", F.col("id")) if groups is None else state
-        mixed = state.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        state = saved(state.join(mixed, "bucket", "left_semi").select("bucket", "id", "degree", "component"), "near-dedup")
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "id"))
         best = saved(state.withColumn("rank", rank).where(F.col("rank") <= centres).select(
             "bucket", F.col("id").alias("centre"), F.col("component").alias("its")), "near-dedup")
         pairs = (state.join(best, "bucket").where("component != its")
-                 .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
-        new = verified(saved(pairs, "near-dedup"), texts, percent)
-        links = saved(new if links is None else links.union(new), "near-dedup")
-        groups = components(links)
-        open_ = saved(state.drop("component").join(best.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"), "near-dedup")
-        centres *= 4
+                 .groupBy(F.least("centre", "id").alias("low"), F.greatest("centre", "id").alias("high")).agg(F.min("centre").alias("a")))
+        if tested is not None:
+            pairs = pairs.join(tested, ["low", "high"], "left_anti")
+        pairs = saved(pairs.withColumn("b", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low"))), "near-dedup")
+        tested = pairs.select("low", "high") if tested is None else tested.union(pairs.select("low", "high"))
+        new = saved(verified(pairs.select("a", "b"), texts, percent), "near-dedup")
+        left = state.join(best.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            groups = components(links)
+            left = left.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        open_ = saved(left.select("bucket", "id", "degree", "component"), "near-dedup")
+        centres *= 16
     if groups is None:
         groups = classes.select("id", F.col("id").alias("component")).limit(0)
     members = one.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
