@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import saved
@@ -105,6 +105,14 @@ def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return near.join(wanted, "text_id")
 
 
+def _shared_buckets(rows: DataFrame, place: Column) -> DataFrame:
+    """``rows`` whose ``bucket`` holds more than one ``place``; a bounded filter keeps most others out of the join's shuffle."""
+    shared = saved(rows.groupBy("bucket").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("bucket"), "passages")
+    bits, blocks = repeat_filter(shared, "bucket", least=1)
+    near = may_repeat(rows, "bucket", bits, blocks, "wanted").where("wanted").drop("wanted")
+    return near.join(shared, "bucket", "left_semi")
+
+
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """text_id and ``runs``: runs of windows (see :func:`runs_of`) that also start elsewhere.
 
@@ -119,9 +127,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     arrays = saved(texts.where(F.octet_length("body") >= length).mapInPandas(
         scan, "text_id long, run array<long>, bucket array<long>, whole array<long>"), "passages")
     runs = arrays.select("text_id", F.inline(F.arrays_zip("run", "bucket", "whole")))
-    place = F.xxhash64("text_id", "run")
-    shared = (runs.groupBy("bucket").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("bucket"))
-    alive = saved(runs.join(shared, "bucket", "left_semi"), "passages")
+    alive = saved(_shared_buckets(runs, F.xxhash64("text_id", "run")), "passages")
     at = F.struct("text_id", "run")
     kinds = saved(alive.groupBy("bucket", "whole").agg(F.min(at).alias("first"), (F.min(at) != F.max(at)).alias("repeats")), "passages")
     settled = alive.join(kinds.where("repeats").select("bucket", "whole"), ["bucket", "whole"], "left_semi").select("text_id", "run")
@@ -137,9 +143,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
                     body.encode("utf-8", "surrogatepass"), length)[starts].view(np.int64)})
 
     edges = saved(_texts_of(texts, probes).mapInPandas(look, "text_id long, start int, bucket long"), "passages")
-    spot = F.xxhash64("text_id", "start")
-    twice = edges.groupBy("bucket").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("bucket")
-    single = edges.join(twice, "bucket", "left_semi").select("text_id", (F.col("start").cast("long") * 65536 + 1).alias("run"))
+    single = _shared_buckets(edges, F.xxhash64("text_id", "start")).select("text_id", (F.col("start").cast("long") * 65536 + 1).alias("run"))
     return settled.unionByName(single).groupBy("text_id").agg(F.collect_set("run").alias("runs"))
 
 
