@@ -5,10 +5,13 @@ groups are computed, and every pair (left group, right group) keys one table: m
 groups, about a square root of the hashing. Documents that share a table key are candidates.
 
 Texts with equal shingle sets form one class first. In each table bucket the members are compared
-with a centre, the member with most shared keys, on their full shingle sets. While members of a
-bucket lie in different components, further centres are taken and compared, so no pair of
-candidates that could still join two components stays untested, and no group is expanded into all
-its pairs.
+with a centre, the member with most shared keys, on their full shingle sets. That joins groups of
+near copies without expanding them into all their pairs.
+
+Buckets that still hold different components are mostly crowds of texts that quote one passage and
+are otherwise unlike. Their members are dealt anew by their rarest shingles: two sets of the wanted
+similarity always share one of those (prefix filtering), while a common passage is left out. In
+the new buckets further centres are taken until no pair that could join two components is untested.
 
 Defined cases: without words (or text) a document has no shingles and is linked with nothing; with
 fewer than ``width`` words its whole sequence is one shingle; a null key is linked with nothing.
@@ -106,27 +109,70 @@ def buckets(classes: DataFrame) -> DataFrame:
 
     Half keys held by one class cannot complete a shared key and are dropped before pairing.
     """
-    halves = classes.select("id", F.posexplode("halves").alias("slot", "half"))
+    halves = classes.select("id", "n_shingles", F.posexplode("halves").alias("slot", "half"))
     shared = halves.groupBy("slot", "half").count().where("count > 1").drop("count")
-    kept = halves.join(shared, ["slot", "half"], "left_semi").groupBy("id").agg(F.collect_list(F.struct("slot", "half")).alias("h"))
+    kept = halves.join(shared, ["slot", "half"], "left_semi").groupBy("id", "n_shingles").agg(F.collect_list(F.struct("slot", "half")).alias("h"))
 
     def side(left: bool) -> Column:
         return F.filter("h", lambda h: (h["slot"] < GROUPS) == left)
 
     keys = F.flatten(F.transform(F.col("left"), lambda a: F.transform(F.col("right"), lambda b: F.xxhash64(
         a["slot"], a["half"], b["slot"], b["half"]))))
-    rows = kept.select("id", side(True).alias("left"), side(False).alias("right")).select("id", F.explode(keys).alias("bucket"))
+    sides = kept.select("id", "n_shingles", side(True).alias("left"), side(False).alias("right"))
+    rows = sides.select("id", "n_shingles", F.explode(keys).alias("bucket"))
     rows = saved(rows, "near-dedup")
     full = rows.join(rows.groupBy("bucket").count().where("count > 1").drop("count"), "bucket", "left_semi")
     degree = rows.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
     return full.join(degree, "id")
 
 
+def among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of ``ids``, and a few others, found without a shuffle."""
+    bits, blocks = repeat_filter(ids, "id", least=1)
+    return may_repeat(texts, "id", bits, blocks, "wanted").where("wanted").select("id", "body")
+
+
+def can_lead(percent: int) -> Column:
+    """Whether a row can be the smaller set of a similar pair: enough of its shingles may be shared."""
+    return F.col("rest") * (100 + percent) >= 2 * percent * F.col("n_shingles")
+
+
+def undecided(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows of buckets that may hold a similar pair from different components."""
+    mixed = (rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(can_lead(percent)).alias("led"))
+             .where("low != high and led"))
+    return saved(rows.join(mixed, "bucket", "left_semi"), "near-dedup")
+
+
+def by_rare_shingles(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The members of ``rows`` in new buckets, one for each of their rarest shingles.
+
+    A partner shares at least ``percent`` hundredths of a set. So of the shingles that occur in
+    several texts, ordered from rare to common, one less than that number can be left out at the
+    common end. A text with fewer of them has no partner and gets no bucket. ``rest`` counts the
+    shingles from the bucket's own one to the common end: a pair that meets here first shares no more.
+    """
+    members = saved(rows.select("id", "n_shingles", "degree", "component").distinct(), "near-dedup")
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "found": [shingles(t).view(np.int64) for t in batch["body"]]})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = saved(among(texts, members.select("id")).mapInPandas(sets, f"id {kind}, found array<long>"), "near-dedup")
+    each = found.select("id", F.explode("found").alias("bucket"))
+    shared = each.groupBy("bucket").count().where("count > 1")
+    ordered = each.join(shared, "bucket").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("shared"))
+    spare = F.size("shared") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
+    rare = F.slice("shared", F.lit(1), F.greatest(spare, F.lit(0)))["bucket"]
+    dealt = ordered.join(members, "id").select(F.size("shared").alias("all"), F.posexplode(rare).alias("at", "bucket"), *members.columns)
+    return dealt.withColumn("rest", (F.col("all") - F.col("at")).cast("long")).drop("all", "at")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar on their full shingle sets."""
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b"))).distinct()
-    bits, blocks = repeat_filter(ends, "id", least=1)
-    near = may_repeat(texts, "id", bits, blocks, "wanted").where("wanted").select("id", "body")
+    near = among(texts, ends)
     joined = (pairs.join(near.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
               .join(near.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a").select("a", "b", "body_a", "body_b"))
 
@@ -151,18 +197,20 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
     one = linked.groupBy("same", "n_shingles").agg(F.min("id").alias("class_id"))
     classes = linked.join(one, ["same", "n_shingles"]).where("id = class_id").dropDuplicates(["id"])
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    open_ = saved(buckets(classes).withColumn("component", F.col("id")), "near-dedup")
-    links, groups, tested, centres = None, None, None, 1
-    while True:
-        mixed = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        state = saved(open_.join(mixed, "bucket", "left_semi"), "near-dedup")
-        if state.isEmpty():
-            break
+    first = buckets(classes).withColumns({"component": F.col("id"), "rest": F.col("n_shingles")})
+    state = undecided(saved(first, "near-dedup"), percent)
+    links, groups, tested, centres, dealt_anew = None, None, None, 1, False
+    while not state.isEmpty():
+        if centres > 1 and not dealt_anew:
+            state, dealt_anew = undecided(saved(by_rare_shingles(state, texts, percent), "near-dedup"), percent), True
         # The best centres of each bucket meet its members of other components, each pair once.
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "id"))
-        best = saved(state.withColumn("rank", rank).where(F.col("rank") <= centres).select(
-            "bucket", F.col("id").alias("centre"), F.col("component").alias("its")), "near-dedup")
-        pairs = (state.join(best, "bucket").where("component != its")
+        best = saved(state.where(can_lead(percent)).withColumn("rank", rank).where(F.col("rank") <= centres).select(
+            "bucket", F.col("id").alias("centre"), F.col("component").alias("its"), F.col("n_shingles").alias("size"),
+            F.col("rest").alias("its_rest")), "near-dedup")
+        common = F.least("size", "n_shingles", "rest", "its_rest")
+        alike = common * (100 + percent) >= percent * (F.col("size") + F.col("n_shingles"))
+        pairs = (state.join(best, "bucket").where(alike & (F.col("component") != F.col("its")))
                  .groupBy(F.least("centre", "id").alias("low"), F.greatest("centre", "id").alias("high")).agg(F.min("centre").alias("a")))
         if tested is not None:
             pairs = pairs.join(tested, ["low", "high"], "left_anti")
@@ -174,7 +222,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percen
             links = new if links is None else links.union(new)
             groups = components(links)
             left = left.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_ = saved(left.select("bucket", "id", "degree", "component"), "near-dedup")
+        state = undecided(saved(left.select("bucket", "id", "n_shingles", "degree", "rest", "component"), "near-dedup"), percent)
         centres *= 16
     if groups is None:
         groups = classes.select("id", F.col("id").alias("component")).limit(0)

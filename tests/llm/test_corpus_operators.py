@@ -71,8 +71,9 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_groups(docs, nothing):
-    sets = {i: shingle_set(t) for i, t in corpus()}
+def near_by_brute_force(rows):
+    """n_shingles, component_id and kept of every row, from a comparison of all pairs."""
+    sets = {i: shingle_set(t) for i, t in rows}
     root = {i: i for i in sets}
 
     def find(i):
@@ -82,13 +83,26 @@ def test_near_groups(docs, nothing):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
-    expected = {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
+    return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
+
+
+def test_near_groups(docs, nothing):
+    expected = near_by_brute_force(corpus())
     assert {r[0]: tuple(r[1:]) for r in near_dedup.near_groups(docs).collect()} == expected
     kept = near_dedup.drop_near_copies(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, e in expected.items() if e[2]}
     assert near_dedup.near_groups(nothing).count() == 0
 
 
+def test_near_groups_in_a_crowd_that_quotes_one_passage(spark):
+    passage = sentence(90, 60)
+    own = [sentence(100 + i, 30) for i in range(60)]
+    texts = [f"{passage} {o}" for o in own] + [f"{passage} {o} more" for o in own[::7]]
+    rows = list(enumerate(texts, 1))
+    found = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == near_by_brute_force(rows)
+
+
 def test_repeated_passages(docs, nothing):
     counts = collections.Counter()
     data = {i: (t or "").encode() for i, t in corpus()}
