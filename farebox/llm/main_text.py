@@ -54,6 +54,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var"}
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 _NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -70,16 +71,11 @@ class Node:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """Elements, each after its parent, and texts as (element, block number, text)."""
     nodes, texts = [Node("html", "", -1, False)], []
-    open_, at, block, skip = [0], 0, 0, None
-    for m in _MARKUP.finditer(page):
-        if skip is None and m.start() > at:
+    open_, at, block = [0], 0, 0
+    while m := _MARKUP.search(page, at):
+        if m.start() > at:
             texts.append((open_[-1], block, page[at:m.start()]))
-        closing, tag = m[1], (m[2] or "").lower()
-        if skip is not None:
-            if closing and tag == skip:
-                skip, at = None, m.end()
-            continue
-        at = m.end()
+        closing, tag, at = m[1], (m[2] or "").lower(), m.end()
         if not tag:
             continue
         if tag not in INLINE and tag != "br":
@@ -92,7 +88,9 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
         elif tag == "br":
             texts.append((open_[-1], block, " "))
         elif tag in RAW:
-            skip = tag
+            if tag != "svg" or not m[3].endswith("/"):  # what is inside need not be markup, as in i<n
+                end = _RAW_END[tag].search(page, at)
+                at = end.end() if end else len(page)
         elif tag not in VOID:
             if tag not in INLINE:  # a block ends an open paragraph
                 for depth in range(len(open_) - 1, 0, -1):
@@ -104,7 +102,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
             nodes.append(Node(tag, m[3], open_[-1], nodes[open_[-1]].label))
             if not m[3].endswith("/"):
                 open_.append(len(nodes) - 1)
-    if skip is None and at < len(page):
+    if at < len(page):
         texts.append((open_[-1], block, page[at:]))
     for i, _, text in texts:
         nodes[i].chars += len(text.strip())

@@ -233,6 +233,15 @@ def test_main_text(spark):
     assert got[2].text == got[3].text == ""
 
 
+def test_raw_elements_end_at_their_own_closing_tag():
+    body = "A paragraph of the article, with commas, that is long enough. " * 2
+    for raw in ("<script>for(i=0;i<n;i++){a('<b')}</SCRIPT >", "<style>a<b{}</style>", '<svg class="icon"/>', "<svg><path/></svg>",
+                "<script><!-- if(a<b){} </script>"):
+        page = f"<body><article><h1>Fish</h1>{raw}<p>{body}</p><p>{body}</p></article></body>"
+        assert main_text.extract(page) == " ".join(f"Fish {body} {body}".split())
+    assert main_text.extract(f"<article><p>{body}</p><script>a<b") == body.strip()
+
+
 def test_marginals_equal_enumeration():
     nodes, _ = main_text.parse("<div class=main><p>Some words</p><nav><a>Home</a></nav></div>")
     odds, pair = main_text.default_model()
