@@ -1,8 +1,8 @@
 """URL filtering by listed rules and by association rules mined from labelled pages.
 
 URLs become sets of tokens (domain suffixes, path words, query names). FP-growth finds token
-combinations that occur with a label often enough; combinations that are confident, and more so
-than any part of them, become rules. An inverted index from token to rule matches them: a rule
+combinations that occur with a label often enough; combinations that are confident, more so than
+any part of them, and by counts that chance does not explain, become rules. An inverted index from token to rule matches them: a rule
 fires when as many of its tokens meet the URL as it has.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path; listed rules win over
@@ -11,6 +11,8 @@ mined ones, the longest first; without labels or rules that qualify every URL is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +53,30 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(suffixes, words, names))
 
 
-def mine(labelled: DataFrame, support: float = 0.002, confidence: float = 0.6, longest: int = 3) -> DataFrame:
-    """Rules (rule, tokens, confidence) that block, from columns ``url`` and ``bad`` (boolean)."""
-    baskets = saved(labelled.where("url is not null and bad is not null").select(
+def document_number(url: Column) -> Column:
+    """The number that ends a URL's path, as in /en/7817 or /en/7817.html, or null."""
+    return F.regexp_extract(path_of(url), r"/([0-9]+)(?:/|\.[A-Za-z]+)?$", 1).try_cast("long")
+
+
+def mine(labelled: DataFrame, support: float = 0.002, confidence: float = 0.6, longest: int = 3, doubt: float = 0.05) -> DataFrame:
+    """Rules (rule, tokens, confidence) that block, from columns ``url`` and ``bad`` (boolean).
+
+    Every URL counts once per label. The lower confidence bound of a rule's block rate (Chernoff's, from
+    its counts) must exceed the rate of all URLs; it is so strict that with unrelated labels any rule at
+    all is made with a probability of at most ``doubt``, however many combinations are tried.
+    """
+    baskets = saved(labelled.where("url is not null and bad is not null").select("url", "bad").distinct().select(
         F.concat(tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")), "url-rules")
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
-    kept = saved(found.where((F.element_at("consequent", 1) == BAD) & (F.size("antecedent") <= longest) & (F.col("lift") > 1)).select(
-        F.array_join(F.array_sort("antecedent"), " ").alias("rule"), F.col("antecedent").alias("tokens"), "confidence"), "url-rules")
+    base = baskets.agg(F.avg(F.array_contains("items", BAD).cast("double"))).first()[0] or 0.0
+    sets = saved(FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.select(
+        F.array_sort(F.array_remove("items", BAD)).alias("tokens"), F.array_contains("items", BAD).alias("bad"), "freq").where(
+        F.size("tokens").between(1, longest)), "url-rules")
+    tried = sets.where("not bad")
+    rate, n = F.col("hits") / F.col("freq"), F.col("freq")
+    surprise = n * (rate * F.log(rate / base) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - base))).otherwise(0.0))
+    kept = saved(tried.join(sets.where("bad").select("tokens", F.col("freq").alias("hits")), "tokens").where(
+        (rate >= confidence) & (rate > base) & (surprise > math.log(max(tried.count(), 1) / doubt))).select(
+        F.array_join("tokens", " ").alias("rule"), "tokens", rate.alias("confidence")), "url-rules")
     part = kept.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"), F.explode("tokens").alias("token"))
     wide = kept.select("rule", "tokens", "confidence", F.explode("tokens").alias("token"))
     needless = wide.join(part, "token").where(
@@ -82,9 +101,13 @@ def judge(pages: DataFrame, labelled: DataFrame, listed: dict[str, str], key: st
     return rows.withColumn("rule", rule).select(key, "host", "path", "rule", verdicts.alias("verdict"))
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``url`` and ``bad`` of the pages whose document, the one that the URL's number names, is labelled."""
+    return pages.select("url", document_number(F.col("url")).alias("doc_id")).join(labels, "doc_id").select(
+        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for every page's URL. Pages whose text is labelled poor or toxic teach the mined rules."""
+    """A verdict for every page's URL. Pages of documents labelled poor or toxic teach the mined rules."""
     pages = read_table(spark, folder, "pages", ["page_id", "url"])
-    labels = read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"])
-    labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge(pages, labelled, LISTED)
+    return judge(pages, labelled_urls(pages, read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"])), LISTED)

@@ -223,6 +223,24 @@ def test_url_rules(spark):
     assert got[90][3] == "block" and got[91][3] == "allow"
 
 
+def test_url_labels_come_from_the_document_that_the_url_names(spark):
+    urls = ["http://a.test/en/7", "http://a.test/en/8.html?page=2", "http://a.test/en/9/#top", "http://a.test/en/x", "http://a.test/10?n=7", None,
+            "http://a.test/" + "9" * 30]
+    pages = spark.createDataFrame(list(enumerate(urls, 7)), "page_id long, url string")
+    labels = spark.createDataFrame([(7, 0, 0), (8, 1, 0), (9, 1, 1), (11, 0, 0)], "doc_id long, quality int, toxic int")
+    got = {tuple(r) for r in url_rules.labelled_urls(pages, labels).collect()}
+    assert got == {(urls[0], True), (urls[1], False), (urls[2], True)}
+
+
+def test_chance_makes_no_url_rules(spark):
+    rng = random.Random(8)
+    teach = [(f"http://h{rng.randrange(300)}.test/{rng.choice('abcdef')}/{i}", rng.random() < 0.25) for i in range(1000)]
+    teach += [(f"http://h{i}.test/pills/{i}", i % 10 > 0) for i in range(40)]
+    rules = url_rules.mine(spark.createDataFrame(teach, "url string, bad boolean")).collect()
+    assert [r.rule for r in rules] == ["path=pills"]
+    assert url_rules.mine(spark.createDataFrame([], "url string, bad boolean")).count() == 0
+
+
 def test_main_text(spark):
     body = "A paragraph of the article, with commas, that is long enough. " * 2
     page = (f'<html><body><nav><a>Home</a></nav><div class="cookie-notice">We use cookies</div><article><h1>Fish &amp;  chips</h1><p><b>{body}<br><p>{body}'
