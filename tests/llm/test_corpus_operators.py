@@ -193,8 +193,23 @@ def test_uncut_examples_keep_all_limits():
         packer.add((99, 0, b"abcd" * 101, 0, 0))
 
 
+def test_encodings_are_the_models_own(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["the world and the people of the world", "big  World ☃.\n", " a", "", None, "▁x Ａ ñaé"] + ["the world"] * 20
+    own = segmentation.load(path)
+    rows = segmentation.segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = own.encode(texts[r.doc_id] or "")
+        assert r.ids == ids and r.n_pieces == len(ids) and r.round_trip
+        assert r.encoding_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert texts[r.doc_id] != "the world" or r.ids_crc32[0] == r.encoding_crc32
+
+
 def test_segmentations_are_the_best_and_decode():
-    pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = collections.Counter(segmentation.load(path).encode("hello big World, a hello to the world ☃ and to all " * 3))
+    pieces = segmentation.Pieces(path, 4, counts)
 
     def every(word, end, score=0.0, ids=()):
         if not end:
