@@ -134,6 +134,22 @@ def test_personal_data(spark):
     assert masked[3] == "call [PHONE])." and masked[4] == "\U0001F600 [EMAIL]" and masked[5] is None and masked[9] == "[IP] " * 200
 
 
+def test_personal_data_in_other_spellings_is_selected(spark):
+    """A made-up corpus in which many phone numbers have no country prefix."""
+    rng, texts = random.Random(4), []
+    for i in range(1500):
+        phone = f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        name = "".join(rng.choice("abcdefgh") for _ in range(6))
+        texts.append([f"so call +1 {phone} now", f"so call {phone} now", f"write to {name}@{name}.example soon",
+                      f"write to {name} at {name} dot example soon", f"order {rng.randint(10**6, 10**8)} of 2024-01-{i % 28 + 1:02} 10:00 came",
+                      f"+1 {phone} or code {rng.randint(10**15, 10**16)}x"][i % 6])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.span_report(rows).collect()}
+    assert all(spans[i] == "phone:8:20" for i in range(1, 1500, 6))
+    assert all(spans[i] == "email:9:37" for i in range(3, 1500, 6))
+    assert not any(spans[i] for i in range(4, 1500, 6))
+
+
 def test_quality_separates_junk_on_held_out_rows(spark):
     rows = [(i, sentence(i, 60) if i % 3 else sentence(i, 60).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(300)]
     table = spark.createDataFrame([*rows, (300, None, None), (301, "", None)], "doc_id long, text string, quality int")
