@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from farebox.session import run_folder
@@ -24,3 +25,15 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def summed_vectors(df: DataFrame, column: str, kind: type) -> np.ndarray | None:
+    """Sum of equally long vectors, kept as bytes in ``column``, as a tree over the tasks; None without rows."""
+    return df.select(column).rdd.map(lambda r: np.frombuffer(r[0], kind)).treeAggregate(
+        None, _added, _added, depth=3)
+
+
+def _added(left: np.ndarray | None, right: np.ndarray | None) -> np.ndarray | None:
+    if left is None or right is None:
+        return right if left is None else left
+    return left + right
