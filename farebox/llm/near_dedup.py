@@ -95,13 +95,17 @@ def prints(docs: DataFrame, key: str, text: str) -> DataFrame:
     """id, n_shingles, ``same`` (hash of the whole set) and ``halves`` (table-key halves) per row."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t) for t in batch["body"]]
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
-                                "same": [int(_mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                                "halves": [_keys(s) if len(s) else None for s in sets]})
-
-    plain = docs.select(F.col(key).alias("id"), F.col(text).alias("body"))
-    return plain.mapInPandas(measure, f"id {plain.schema[0].dataType.simpleString()}, n_shingles long, same long, halves array<long>")
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                sets = [shingles(t) for t in part["body"]]
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "n_shingles": [len(s) for s in sets],
+                                    "same": [int(_mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                                    "halves": [_keys(s) if len(s) else None for s in sets]})
+
+    # Keys travel as text, which keeps long ones exact beside nulls.
+    plain = docs.select(F.col(key).cast("string").alias("id"), F.col(text).alias("body"))
+    found = plain.mapInPandas(measure, "id string, n_shingles long, same long, halves array<long>")
+    return found.withColumn("id", F.col("id").cast(docs.schema[key].dataType))
 
 
 def buckets(classes: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     ``loss_column`` holds how many tokens of a row bear loss (all, if not given; read only for uncut
     examples). ``pool`` is how many pieces wait for a place at most before sequences are closed.
     """
-    plain = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body"),
+    # Keys travel as text, which keeps long ones exact beside nulls.
+    plain = docs.select(F.col(key).cast("string").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body"),
                         (F.col(loss_column).cast("long") if loss_column else F.lit(None).cast("long")).alias("loss"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,9 +166,8 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
         packer.finish()
         yield flushed()
 
-    kind = plain.schema["id"].dataType.simpleString()
-    return plain.mapInPandas(run, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-                             ).withColumnRenamed("id", key)
+    placed = plain.mapInPandas(run, "id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return placed.withColumn("id", F.col("id").cast(docs.schema[key].dataType)).withColumnRenamed("id", key)
 
 
 def tokenizer_file(name: str) -> str:

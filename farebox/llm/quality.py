@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +50,16 @@ def _statistics(text: str) -> np.ndarray:
                      lines, stops, short / max(n, 1)])
 
 
-def statistics(docs: DataFrame, text: str, keep: list[Column]) -> DataFrame:
-    """``keep`` columns and the array ``x`` of each document's statistics."""
-    plain = docs.select(*keep, F.col(text).alias("body_text"))
+def statistics(docs: DataFrame, text: str, key: Column) -> DataFrame:
+    """``key`` of each document as column ``key``, and the array ``x`` of its statistics."""
+    plain = docs.select(key.alias("key"), F.col(text).alias("body"))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop(columns="body_text").assign(x=[_statistics(t or "") for t in batch["body_text"]])
+            x = pa.array([_statistics(t.as_py() or "") for t in batch.column(1)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), x], ["key", "x"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields[:-1])
-    return plain.mapInPandas(measure, f"{fields}, x array<double>")
+    return plain.mapInArrow(measure, f"key {plain.schema['key'].dataType.simpleString()}, x array<double>")
 
 
 @dataclass
@@ -108,29 +109,30 @@ def fit(rows: DataFrame, shrink: float = 0.1, diagonal: float = 0.05) -> Discrim
     return Discriminant(means, np.linalg.inv(factors), np.log(counts / counts.sum()) - 0.5 * log_det)
 
 
-def score(rows: DataFrame, model: Discriminant | float, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``score``, the probability of label 1, from column ``x``."""
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def chance(x: np.ndarray, model: Discriminant | float) -> np.ndarray:
+    """The probability of label 1 for each row of statistics."""
+    if isinstance(model, float):
+        return np.full(len(x), model)
+    return 1 / (1 + np.exp(-np.clip(model.log_odds(x), -30, 30)))
+
+
+def score(rows: DataFrame, model: Discriminant | float) -> DataFrame:
+    """``key`` and ``score``, the probability of label 1, from the columns of ``statistics``."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if isinstance(model, float):
-                value = np.full(len(batch), model)
-            else:
-                x = np.array(batch["x"].tolist()).reshape(-1, len(STATISTICS))
-                value = 1 / (1 + np.exp(-np.clip(model.log_odds(x), -30, 30)))
-            yield batch.drop(columns="x").assign(score=value)
+            x = np.array(batch.column(1).to_pylist()).reshape(-1, len(STATISTICS))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance(x, model))], ["key", "score"])
 
-    kept = rows.select(*keep, "x")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    return kept.mapInPandas(apply, f"{fields}, score double")
+    return rows.select("key", "x").mapInArrow(apply, f"key {rows.schema['key'].dataType.simpleString()}, score double")
 
 
-def labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics with their labels: rows of known quality that are open to learning.
 
     A key counts as held out when crc32 of its text leaves 2 modulo 4.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("label_id"), F.col("quality").cast("int").alias("label"))
-    return rows.where(~is_held_out(F.col(key))).join(known, F.col(key) == F.col("label_id")).select("x", "label")
+    return rows.where(~is_held_out(F.col("key"))).join(known, F.col("key") == F.col("label_id")).select("x", "label")
 
 
 def is_held_out(key: Column) -> Column:
@@ -139,20 +141,25 @@ def is_held_out(key: Column) -> Column:
 
 def score_documents(docs: DataFrame, labels: DataFrame, keep_from: float = 0.7) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from ``keep_from`` on) for every document."""
-    rows = saved(statistics(docs, "text", [F.col("doc_id")]), "quality")
-    scored = score(rows, fit(labelled(rows, labels, "doc_id")), ["doc_id"])
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= keep_from).cast("int").alias("predicted"))
+    rows = saved(statistics(docs, "text", F.col("doc_id")), "quality")
+    return score(rows, fit(labelled(rows, labels))).select(
+        F.col("key").alias("doc_id"), is_held_out(F.col("key")).alias("held_out"), "score",
+        (F.col("score") >= keep_from).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score at least ``keep_from``, with all their columns."""
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    plain = docs.toDF(*names)
-    key, text = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
-    model = fit(labelled(saved(statistics(plain, text, [F.col(key).alias("doc_key")]), "quality"), labels, "doc_key"))
-    scored = score(statistics(plain, text, [F.col(n) for n in names]), model, names)
-    return scored.where(F.col("score") >= keep_from).select(*names).toDF(*docs.columns)
+    model = fit(labelled(saved(statistics(docs, "text", F.col("doc_id")), "quality"), labels))
+    at = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                x = np.array([_statistics(t.as_py() or "") for t in part.column(at)])
+                yield part.filter(pa.array(chance(x, model) >= keep_from))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
