@@ -28,8 +28,8 @@ def free_name(df: DataFrame, base: str) -> str:
 
 
 def summed_vectors(df: DataFrame, column: str, kind: type) -> np.ndarray | None:
-    """Sum of equally long vectors, kept as bytes in ``column``, as a tree over the tasks; None without rows."""
-    return df.select(column).rdd.map(lambda r: np.frombuffer(r[0], kind)).treeAggregate(
+    """64-bit sum of equally long vectors of integers, kept as bytes in ``column``, as a tree over the tasks; None without rows."""
+    return df.select(column).rdd.map(lambda r: np.frombuffer(r[0], kind).astype(np.int64)).treeAggregate(
         None, _added, _added, depth=3)
 
 

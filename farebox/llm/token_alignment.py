@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
@@ -99,8 +99,15 @@ class Aligner:
         self.left_size, self.right_size = (np.array([*map(len, tokens)]) for tokens in (self.left_bytes, self.right_bytes))
         self.written = [f"{i}{end}" for tokens, ends in ((self.left_bytes, ",|"), (self.right_bytes, ",;"))
                         for i in range(len(tokens)) for end in ends]
-        self.known: dict[str, tuple] = {}
         self.refused: set[str] = set()
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all stretches. Compact arrays hold what is known of them, by their number."""
+        self.number: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.left_count, self.right_count, self.link_count, self.link = (array("i") for _ in range(4))
+        self.refused.clear()
 
     def _possible(self) -> np.ndarray:
         """Pairs (left id, right id) of which one token is the end of the other."""
@@ -120,11 +127,11 @@ class Aligner:
         return (_STRETCH.findall(body) if self.cuts else None) or [body]
 
     def align(self, stretches: Iterable[str]) -> None:
-        """Make ``known`` hold (number of left and right tokens, groups as text, links) of every stretch.
+        """Number every new stretch and note its tokens, its groups as text and its links, which are numbers of pairs.
 
-        Links are numbers of pairs. A stretch that a tokenizer changes goes to ``refused`` instead.
+        A stretch that a tokenizer changes goes to ``refused`` instead.
         """
-        new = [s for s in stretches if s not in self.known and s not in self.refused]
+        new = [s for s in stretches if s not in self.number and s not in self.refused]
         lefts = [e.ids for e in self.left.encode_batch(new, add_special_tokens=False)]
         rights = self.right.encode([s[1:] for s in new], num_threads=1)
         kept = []
@@ -150,16 +157,13 @@ class Aligner:
         order[np.arange(len(right)) + left_end[group] + 1] = 2 * (len(self.left_size) + right) + right_last
         parts = list(map(self.written.__getitem__, order.tolist()))
         left_count, right_count = ([*map(len, ids)] for ids in (lefts, rights))
-        last = np.cumsum(left_count) - 1
-        link = at = 0
-        for stretch, n, m, end in zip(new, left_count, right_count, (np.searchsorted(left_end, last) + 1).tolist()):
-            self.known[stretch] = n, m, "".join(parts[at:at + n + m]), links[link:end]
-            at, link = at + n + m, end
-
-    def forget(self, most: int = 600_000) -> None:
-        if len(self.known) > most:
-            self.known.clear()
-            self.refused.clear()
+        ends = np.cumsum(np.add(left_count, right_count)).tolist()
+        self.groups.extend("".join(parts[a:b]) for a, b in zip([0, *ends], ends))
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        link_ends = np.searchsorted(left_end, np.cumsum(left_count) - 1) + 1
+        for kept_in, values in ((self.left_count, left_count), (self.right_count, right_count),
+                                (self.link_count, np.diff(link_ends, prepend=0)), (self.link, links)):
+            kept_in.frombytes(np.asarray(values, np.int32).tobytes())
 
 
 @cache
@@ -168,13 +172,16 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def _cut(aligner: Aligner, texts: pa.Array, rows: int = 2000) -> Iterator[list[list[str]]]:
-    """Texts as lists of aligned stretches, some rows at a time; without tokens an empty list."""
+def _cut(aligner: Aligner, texts: pa.Array, rows: int = 1000, most: int = 300_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the stretches of some texts at a time, and where each text's end. A text without tokens has none."""
     for start in range(0, len(texts), rows):
         cut = [aligner.stretches(t) if t else [] for t in texts.slice(start, rows).to_pylist()]
-        aligner.forget()
+        if len(aligner.number) > most:
+            aligner.clear()
         aligner.align(set(chain.from_iterable(cut)))
-        yield [stretches if aligner.refused.isdisjoint(stretches) else [] for stretches in cut] if aligner.refused else cut
+        if aligner.refused:
+            cut = [stretches if aligner.refused.isdisjoint(stretches) else [] for stretches in cut]
+        yield (np.fromiter(map(aligner.number.__getitem__, chain.from_iterable(cut)), np.int64), np.cumsum([*map(len, cut)]))
 
 
 def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> np.ndarray:
@@ -183,12 +190,9 @@ def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
         aligner = _aligner(byte_file, piece_file)
         total = np.zeros(len(aligner.pairs.keys), np.int64)
         for batch in batches:
-            for texts in _cut(aligner, batch.column(0)):
-                seen = Counter(chain.from_iterable(texts))
-                links = [aligner.known[s][3] for s in seen]
-                if links:
-                    weights = np.repeat(np.fromiter(seen.values(), np.int64), [len(link) for link in links])
-                    np.add.at(total, np.concatenate(links), weights)
+            for numbers, _ in _cut(aligner, batch.column(0)):
+                seen = np.bincount(numbers, minlength=len(aligner.number))
+                total += np.bincount(np.array(aligner.link, np.int64), np.repeat(seen, aligner.link_count), len(total)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
     total = summed_vectors(docs.select(F.col(text)).mapInArrow(count, "counts binary"), "counts", np.int64)
@@ -211,27 +215,19 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, key: str = "do
         highest = np.zeros(len(aligner.right_bytes), np.int64)
         np.maximum.at(highest, piece, count)
         best = count == highest[piece]
-        sums: dict[str, tuple] = {}
         for batch in batches:
             done = 0
-            for texts in _cut(aligner, batch.column(1)):
-                rows = []
-                if len(sums) > 600_000:
-                    sums.clear()
-                new = [s for s in set(chain.from_iterable(texts)) if s not in sums]
-                if new:
-                    left, right, groups, links = zip(*map(aligner.known.__getitem__, new))
-                    sizes, link = [*map(len, links)], np.concatenate(links)
-                    first = np.cumsum(sizes) - sizes
-                    sums.update(zip(new, zip(left, right, sizes, np.add.reduceat(best[link], first, dtype=np.int64).tolist(),
-                                             np.add.reduceat(count[link], first).tolist(), groups)))
-                for stretches in texts:
-                    *numbers, groups = zip(*map(sums.__getitem__, stretches)) if stretches else [()] * 6
-                    rows.append((*map(sum, numbers), "".join(groups)[:-1]))
-                columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:5]]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(rows)), *columns, pa.array([r[5] for r in rows])],
+            for numbers, ends in _cut(aligner, batch.column(1)):
+                size, link = np.array(aligner.link_count, np.int64), np.array(aligner.link, np.int64)
+                first = np.cumsum(size) - size
+                by_link = (np.add.reduceat(v[link], first, dtype=np.int64) if len(link) else size for v in (best, count))
+                columns = [pa.array(np.diff(np.append(0, np.cumsum(np.asarray(values, np.int64)[numbers]))[np.append(0, ends)]))
+                           for values in (aligner.left_count, aligner.right_count, size, *by_link)]
+                written = numbers.tolist()
+                groups = ["".join(map(aligner.groups.__getitem__, written[a:b]))[:-1] for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(ends)), *columns, pa.array(groups, pa.string())],
                                                  ["key", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups"])
-                done += len(rows)
+                done += len(ends)
 
     kind = plain.schema["key"].dataType.simpleString()
     return plain.mapInArrow(run, f"key {kind}, n_a long, n_b long, n_links long, n_best long, count_sum long, groups string"
