@@ -75,8 +75,12 @@ def epoch_millis_to_ts(c: str | Column) -> Column:
     return F.timestamp_millis(col_of(c).cast("long"))
 
 
-def ts_to_epoch_millis(c: str | Column) -> Column:
-    return F.unix_millis(col_of(c).cast("timestamp"))
+def wallclock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time read as UTC, whatever the session's zone."""
+    c = col_of(c)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def parse_wallclock(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -103,6 +103,11 @@ def enforce_contract(df: DataFrame, contract: Mapping[str, str]) -> DataFrame:
     return df
 
 
+def write_under_contract(df: DataFrame, contract: Mapping[str, str], path: str) -> None:
+    """Write a table whose columns match the contract; with any difference raise and write nothing."""
+    enforce_contract(df, contract).write.parquet(path)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, non-NULL count and share, exact distinct non-NULL values, has_value and
     not_constant.

@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.quality import (accepted_value_violations, column_profile, compare_tables,
-                                       contract_differences, duplicate_keys, freshness, not_null_counts,
-                                       scalar_checks, violation_counts)
+from farebox.operators.quality import (ContractViolation, accepted_value_violations, column_profile, compare_tables,
+                                       contract_differences, duplicate_keys, freshness,
+                                       not_null_counts, scalar_checks, violation_counts,
+                                       write_under_contract)
 from farebox.plans.warehouse import _fact
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
@@ -134,9 +135,14 @@ TRIP_CONTRACT = {
 
 
 def fact_contract_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Differences between the yellow table's schema and the declared contract (schema only)."""
-    schema = read_table(spark, folder, "yellow_trips").schema
-    return contract_differences(spark, schema, TRIP_CONTRACT)
+    """Write the yellow table under the declared contract, or list the differences that forbid it."""
+    trips = read_table(spark, folder, "yellow_trips")
+    differences = contract_differences(spark, trips.schema, TRIP_CONTRACT)
+    try:
+        write_under_contract(trips, TRIP_CONTRACT, f"{run_folder(spark, 'contract_check')}/trips")
+    except ContractViolation:
+        return differences
+    return differences.limit(0)
 
 
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import wallclock_micros
 from farebox.operators.aggregates import top_k
-from farebox.operators.messages import decode_delimited, encode_delimited, evolve_ride_versions
+from farebox.operators.messages import decode_delimited, decode_rides, encode_delimited, encode_rides, evolve_ride_versions
+from farebox.session import run_folder
 from farebox.sources.tables import read_table
 
 
@@ -50,3 +52,28 @@ SELECT PULocationID, DOLocationID, min(ts) AS session_start, max(ts) AS session_
 GROUP BY PULocationID, DOLocationID, sid
 ORDER BY trips DESC, session_start, PULocationID NULLS LAST, DOLocationID NULLS LAST LIMIT 1
 """
+
+
+def publish_rides(trips: DataFrame, path: str, topic: str = "rides") -> DataFrame:
+    """Append trips as keyed ride messages to a message folder, and return what now lies there."""
+    messages = encode_rides(trips).select(F.lit(topic).alias("topic"), F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
+    messages.write.mode("append").parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
+def ride_message_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all yellow trips and decode the published messages as a consumer would."""
+    trips = read_table(spark, folder, "yellow_trips", ["PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime"])
+    trips = trips.withColumn("pickup_datetime", F.floor(wallclock_micros("tpep_pickup_datetime") / 1000))
+    decoded = decode_rides(publish_rides(trips, f"{run_folder(spark, 'published_rides')}/rides"))
+    return decoded.select("topic", "msg_key", "msg_value", "PULocationID", "DOLocationID", "trip_distance", "total_amount",
+                          F.unix_millis("pickup_datetime").alias("tpep_pickup_datetime"))
+
+
+RIDE_MESSAGE_PUBLISH_SQL = """
+SELECT 'rides' AS topic, CAST(PULocationID AS VARCHAR) AS msg_key, PULocationID, DOLocationID,
+       CASE WHEN isfinite(trip_distance) THEN trip_distance END AS trip_distance,
+       CASE WHEN isfinite(total_amount) THEN total_amount END AS total_amount,
+       epoch_ms(tpep_pickup_datetime) AS tpep_pickup_datetime
+FROM yellow_trips
+"""

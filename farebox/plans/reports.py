@@ -14,6 +14,7 @@ from farebox.functions.columns import elapsed, hour_start, month_start, round_ha
 from farebox.operators.aggregates import (band_counts, date_series, histogram, measure_summary, numbered,
                                           pivot_counts, top_k, unpivot_columns)
 from farebox.operators.sets import union_common, union_relations
+from farebox.operators.statements import run_sql
 from farebox.operators.windows import neighbours, rank_rows, running_total
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
@@ -598,3 +599,43 @@ r AS (SELECT *, row_number() OVER (PARTITION BY p, d, pu, do_, fare_amount ORDER
 SELECT CAST(p AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type, count(*) AS trip_count,
        sum(fare_amount) AS total_fare, avg(fare_amount) AS avg_fare FROM r WHERE rn = 1 GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- flow maps
+
+
+ZONE_PAIR_FLOWS = """
+WITH trips AS (
+  SELECT tpep_pickup_datetime AS pickup, PULocationID, DOLocationID, total_amount FROM {yellow}
+  UNION ALL SELECT lpep_pickup_datetime, PULocationID, DOLocationID, total_amount FROM {green}),
+pairs AS (
+  SELECT CAST(date_trunc('MONTH', pickup) AS DATE) AS month, PULocationID, DOLocationID, count(*) AS trips, sum(total_amount) AS revenue
+  FROM trips WHERE (:start IS NULL OR pickup >= :start) AND (:end IS NULL OR pickup < :end)
+  GROUP BY ALL)
+SELECT month, pickup.borough AS pickup_borough, dropoff.borough AS dropoff_borough, sum(trips) AS trips, sum(revenue) AS revenue
+FROM pairs
+LEFT JOIN {zones} pickup ON PULocationID = pickup.locationid
+LEFT JOIN {zones} dropoff ON DOLocationID = dropoff.locationid
+GROUP BY ALL
+"""
+"""Trips are counted by zone pair first, so only those counts meet the lookup."""
+
+
+def zone_pair_flows(spark: SparkSession, folder: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Trips and revenue per month between boroughs, by direction. A zone without a borough counts under NULL.
+
+    ``start`` (included) and ``end`` (not included) bound the pickup time.
+    """
+    money = ["PULocationID", "DOLocationID", "total_amount"]
+    tables = {s: trips(spark, folder, s, [PICKUP[s], *money]) for s in ("yellow", "green")}
+    return run_sql(spark, ZONE_PAIR_FLOWS, {**tables, "zones": zone_names(spark, folder)}, start=start, end=end)
+
+
+ZONE_PAIR_FLOWS_SQL = """
+SELECT CAST(date_trunc('month', t.at) AS DATE) AS month, p.borough AS pickup_borough, d.borough AS dropoff_borough,
+       count(*) AS trips, sum(t.total_amount) AS revenue
+FROM (SELECT tpep_pickup_datetime AS at, PULocationID AS pu, DOLocationID AS dropoff, total_amount FROM yellow_trips
+      UNION ALL SELECT lpep_pickup_datetime, PULocationID, DOLocationID, total_amount FROM green_trips) t
+LEFT JOIN taxi_zones p ON p.locationid = t.pu LEFT JOIN taxi_zones d ON d.locationid = t.dropoff
+GROUP BY 1, 2, 3
+"""

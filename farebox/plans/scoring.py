@@ -3,8 +3,13 @@ nearest-neighbour context retrieval."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions.columns import wallclock_micros
 from farebox.operators.scoring import (chunk_text, distance_times_five, embed_column, hashing_embedder,
                                        nearest_neighbours, predict_batches, unit_vectors)
 from farebox.session import run_folder
@@ -23,6 +28,36 @@ FROM green_trips
 """
 
 
+MODEL_INPUTS = ["VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance"]
+
+
+def with_duration(trips: DataFrame) -> DataFrame:
+    """Trips of a plausible distance and duration, with ``duration_minutes``."""
+    minutes = (wallclock_micros("lpep_dropoff_datetime") - wallclock_micros("lpep_pickup_datetime")) / 60e6
+    return trips.withColumn("duration_minutes", minutes).where(
+        "trip_distance > 0 AND trip_distance < 100 AND duration_minutes > 0 AND duration_minutes < 1440")
+
+
+def duration_pipeline() -> Pipeline:
+    """Boosted trees on the logarithm of the duration, which a few very long trips don't sway."""
+    inputs = SQLTransformer(statement="""
+        SELECT *, ln(1 + trip_distance) AS log_distance, double(hour(lpep_pickup_datetime)) AS hour,
+               double(dayofweek(lpep_pickup_datetime)) AS weekday, double(coalesce(VendorID, -1)) AS vendor,
+               double(PULocationID) AS pickup, double(DOLocationID) AS dropoff FROM __THIS__""")
+    features = VectorAssembler(inputCols=["log_distance", "hour", "weekday", "vendor", "pickup", "dropoff"], outputCol="features")
+    return Pipeline(stages=[inputs, features, GBTRegressor(labelCol="log_duration", predictionCol="log_predicted", maxIter=20, seed=1)])
+
+
+def trip_duration_model(spark: SparkSession, folder: str, cut: str = "2020-07-01") -> DataFrame:
+    """Learn trip durations from green trips before ``cut``, save the model, and predict later trips with it as loaded."""
+    trips = with_duration(read_table(spark, folder, "green_trips", [*MODEL_INPUTS, "lpep_dropoff_datetime"]))
+    later = F.col("lpep_pickup_datetime") >= F.lit(cut).cast("timestamp_ntz")
+    path = f"{run_folder(spark, 'duration_model')}/model"
+    duration_pipeline().fit(trips.where(~later).withColumn("log_duration", F.ln("duration_minutes"))).save(path)
+    predicted = PipelineModel.load(path).transform(trips.where(later))
+    return predicted.select(*MODEL_INPUTS, "duration_minutes", F.exp("log_predicted").alias("predicted_duration"))
+
+
 def document_embeddings(spark: SparkSession, folder: str, embedder=None, words_per_chunk: int = 200) -> DataFrame:
     """Chunk every document whole and embed each chunk; the index is written and read back."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])

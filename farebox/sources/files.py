@@ -1,9 +1,9 @@
-"""File sources: monthly trip files, CSV with declared or inferred schemas, by-name unions of
+"""File sources: monthly trip files, CSV with inferred types, by-name unions of
 drifting Parquet files and JSON envelopes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,13 +56,59 @@ def read_months(spark: SparkSession, root: str, service: str, start: str, end: s
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
-    """Header CSV (gzip is read transparently). A declared schema is the default; inference is
-    opt-in and costs an extra pass over the data."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", infer).csv(path)
+CSV_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+"""Types that are looked for, in this order, and what they are read as. Times are wall-clock times."""
+
+
+def _fits(text: Column) -> dict[str, Column]:
+    """Whether a filled value can be read as each of ``CSV_TYPES``. White space is never trimmed."""
+    time = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & text.try_cast("timestamp_ntz").isNotNull()
+    return {"bigint": text.rlike("^-?[0-9]+$") & text.try_cast("bigint").isNotNull(),
+            "double": text.rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?|NaN)$"), "timestamp": time}
+
+
+def _first_type(filled: Column, fits: Mapping[str, Column]) -> Column:
+    found = F.when(filled == 0, F.lit(None).cast("string"))
+    for name in CSV_TYPES:
+        found = found.when(fits[name], name)
+    return found.otherwise("string")
+
+
+def column_types(rows: DataFrame, file: str) -> DataFrame:
+    """Types of text columns, by file and over all files: one row per file and column.
+
+    ``filled_values`` counts values that are neither NULL nor empty. ``file_type`` is the first of
+    ``CSV_TYPES`` that all of them fit in the file, else string; ``table_type`` is the same over all
+    files. Every row counts, in one aggregate; what is known of a file merges into what is known of all.
+    """
+    columns = [c for c in rows.columns if c != file]
+    measures = []
+    for i, c in enumerate(columns):
+        text = F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`"))
+        measures += [F.count(text).alias(f"filled{i}"),
+                     *[F.coalesce(F.bool_and(ok), F.lit(True)).alias(f"{name}{i}") for name, ok in _fits(text).items()]]
+    by_file = rows.groupBy(file).agg(*measures)
+    each = by_file.select(file, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"filled{i}").alias("filled"), *[F.col(f"{t}{i}").alias(t) for t in CSV_TYPES])
+        for i, c in enumerate(columns)])))
+    whole = each.groupBy(F.col("column_name").alias("its_column")).agg(
+        _first_type(F.sum("filled"), {t: F.bool_and(t) for t in CSV_TYPES}).alias("table_type"))
+    return each.join(whole, F.col("column_name") == F.col("its_column")).select(
+        file, "column_name", F.col("filled").alias("filled_values"),
+        _first_type(F.col("filled"), {t: F.col(t) for t in CSV_TYPES}).alias("file_type"), "table_type")
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """CSV files with a header as text columns exactly as written, with each row's file name."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.schema(schema).option("header", True).csv(path).withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """CSV files with a header, each column in the type that all values of all files fit."""
+    rows = read_csv_text(spark, path, columns)
+    types = {r[0]: r[1] for r in column_types(rows, "source_file").select("column_name", "table_type").distinct().collect()}
+    return rows.select("source_file", *[F.when(F.col(c) != "", F.col(c)).cast(CSV_TYPES.get(types.get(c), "string")).alias(c) for c in columns])
 
 
 def read_parquet_by_name(spark: SparkSession, paths: Sequence[str], read_schema: T.StructType,
