@@ -86,7 +86,7 @@ def column_types(rows: DataFrame, file: str) -> DataFrame:
     for i, c in enumerate(columns):
         text = F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`"))
         measures += [F.count(text).alias(f"filled{i}"),
-                     *[F.coalesce(F.bool_and(ok), F.lit(True)).alias(f"{name}{i}") for name, ok in _fits(text).items()]]
+                     *[F.coalesce(F.bool_and(F.when(text.isNotNull(), ok)), F.lit(True)).alias(f"{name}{i}") for name, ok in _fits(text).items()]]
     by_file = rows.groupBy(file).agg(*measures)
     each = by_file.select(file, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"filled{i}").alias("filled"), *[F.col(f"{t}{i}").alias(t) for t in CSV_TYPES])
