@@ -68,15 +68,17 @@ def test_chances_add_up_to_one():
     totals = model.pop("totals")
     known = int(totals[-1])
     shape = totals[:-2].reshape(2, 2, -1)
-    _, chance = language_model.pair_chances(model, entry, settings, shape, known)
+
+    def chances(asked):
+        return language_model.pair_chances(language_model.pair_seats(model, asked, settings), settings, shape, known)
+
+    chance = chances(entry)
     heard = entry["count"].reshape(20, 5).sum(axis=1) > 0
     sums = chance.reshape(20, 5)[heard].sum(axis=0)
     unheard = {"word": np.array([99], np.uint64), "run": np.array([5]), "context": contexts, "count": np.zeros(5)}
-    empty = language_model.seat_words([entry, unheard], settings, None, 1)
-    empty.pop("totals")
     model = {**model, "word": np.append(model["word"], np.uint64(99)), "learnt": np.append(model["learnt"], 0),
              "top_customers": np.pad(model["top_customers"], ((0, 0), (0, 1))), "top_tables": np.pad(model["top_tables"], ((0, 0), (0, 1)))}
-    assert np.allclose(sums + language_model.pair_chances(model, unheard, settings, shape, known)[1], 1)
+    assert np.allclose(sums + chances(unheard), 1)
 
 
 def test_seats_keep_their_customers():
