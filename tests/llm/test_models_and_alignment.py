@@ -42,7 +42,7 @@ def test_language_model(docs):
     total, kinds = sum(counts.values()), len(counts)
     from pyspark.sql import functions as F
 
-    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 > 0, part_tokens=500).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 > 0, part_tokens=500, rounds=2).collect()}
     assert got.keys() == rows.keys() and got[LONG_ID].n_tokens == 3
     for k, text in rows.items():
         own = tokens(text)
@@ -62,9 +62,8 @@ def test_chances_add_up_to_one():
     words, contexts = np.arange(1, 21).astype(np.uint64), np.array([0, 1, 2, 3 + 5, 3 + int(settings.endings[1])], np.int32)
     entry = {"word": words, "run": np.full(20, 5), "context": np.tile(contexts, 20), "count": rng.integers(0, 9, 100) * (rng.random(100) < 0.6)}
     entry["count"][:5] = 1
-    first = language_model.seat_words([entry], settings, None, 1).pop("totals")
-    given = first[:-2].reshape(-1, 2, settings.contexts + 1).mean(axis=0)
-    model = language_model.seat_words([entry], settings, given, 2)
+    guess = np.full((2, settings.contexts + 1), 20.0)
+    model = language_model.seat_words([entry], settings, guess, 2)
     totals = model.pop("totals")
     known = int(totals[-1])
     shape = totals[:-2].reshape(2, 2, -1)
