@@ -40,6 +40,27 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source, allowMissingColumns=True)
 
 
+def merge_into_partitions(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequence[str],
+                          partition_col: str, staging_root: str) -> None:
+    """MERGE into a stored Parquet table: source rows replace stored rows of the same key and others are added.
+
+    ``partition_col`` must depend on the keys, so that a stored row and its replacement share a partition. Only
+    partitions named in the source are read and rewritten; the files of all others stay as they are. NULL
+    matches NULL in keys and partitions. The source has one row per key; an empty source changes nothing.
+    """
+    named = source.select(F.col(partition_col).cast("string").alias(partition_col)).distinct()
+    values = [r[0] for r in named.collect()]  # as many as the source has partitions
+    if not values:
+        return
+    target = spark.read.schema(source.schema).parquet(target_path)
+    in_source = F.col(partition_col).isin([F.lit(v).cast(source.schema[partition_col].dataType) for v in values if v is not None])
+    touched = target.where(in_source | F.col(partition_col).isNull() if None in values else in_source)
+    replaced = source.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    merged = touched.join(replaced, same, "left_anti").unionByName(source)
+    replace_partitions(spark, merged.hint("rebalance", partition_col), target_path, partition_col, named, staging_root)
+
+
 def rows_after_cursor(source: DataFrame, target: DataFrame | None, cursor: str, full_refresh: bool = False) -> DataFrame:
     """Incremental rows: strictly after the target's latest ``cursor``; everything when the
     target is absent or empty, or on a full refresh. Only the one-value maximum reaches the
@@ -130,8 +151,9 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target_path:
     content = spark.read.schema(new_content.schema).parquet(staged)  # a staged copy may hold no file at all
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target_path))
-    present = content.select(partition_col).distinct()
-    emptied = [r[0] for r in affected.join(present, partition_col, "left_anti").collect()]
+    present = content.select(F.col(partition_col).cast("string").alias("__present")).distinct()
+    gone = affected.join(present, F.col(partition_col).cast("string").eqNullSafe(F.col("__present")), "left_anti")
+    emptied = [r[0] for r in gone.collect()]
     if emptied:
         table = f"replace_{uuid.uuid4().hex}"
         spark.catalog.createTable(table, path=target_path, source="parquet")
@@ -139,7 +161,8 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target_path:
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             nothing = spark.createDataFrame([], spark.table(table).drop(partition_col).schema)
             for value in emptied:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = '{value}') SELECT * FROM {{nothing}}",
+                name = "NULL" if value is None else f"'{value}'"
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_col} = {name}) SELECT * FROM {{nothing}}",
                           nothing=nothing)
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import wallclock_micros
+
 
 def asc_nulls_last(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -67,6 +69,35 @@ def sessionize(df: DataFrame, ts: str, keys: Sequence[str], gap_seconds: float,
     return starts.withColumn("__session", F.sum("__new").over(w_run)).drop("__new")
 
 
+def streaks(df: DataFrame, ts: str, keys: Sequence[str], gap_seconds: int, slice_seconds: int = 86_400) -> DataFrame:
+    """Per key, runs of events at most ``gap_seconds`` apart: session_start, session_end and events.
+
+    Runs are found within time slices, so a busy key spreads over as many tasks as it has slices. Only runs that
+    come within one gap of a slice's edge can go on beyond it: at most two per key and slice, which one window per
+    key then joins. Events without a time take no part. ``slice_seconds`` must exceed the gap.
+    """
+    if slice_seconds <= gap_seconds:
+        raise ValueError("a slice must be longer than the gap")
+    gap, length = gap_seconds * 1_000_000, slice_seconds * 1_000_000
+    timed = df.where(F.col(ts).isNotNull()).select(*keys, ts, wallclock_micros(ts).alias("__at"))
+    timed = timed.withColumn("__slice", F.floor(F.col("__at") / F.lit(length)))
+    in_slice = Window.partitionBy(*keys, "__slice").orderBy("__at")
+    breaks = F.coalesce(F.col("__at") - F.lag("__at").over(in_slice) > gap, F.lit(False)).cast("int")
+    measures = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                F.sum("events").alias("events"), F.min("__first").alias("__first"), F.max("__last").alias("__last")]
+    rows = timed.withColumn("__break", breaks).withColumn("__run", F.sum("__break").over(in_slice)).select(
+        *keys, "__slice", "__run", F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), F.lit(1).alias("events"),
+        F.col("__at").alias("__first"), F.col("__at").alias("__last"))
+    runs = rows.groupBy(*keys, "__slice", "__run").agg(*measures)
+    at_edge = (F.col("__first") - F.col("__slice") * length <= gap) | ((F.col("__slice") + 1) * length - F.col("__last") <= gap)
+    by_key = Window.partitionBy(*keys).orderBy("__first")
+    apart = F.coalesce(F.col("__first") - F.lag("__last").over(by_key) > gap, F.lit(False)).cast("int")
+    joined = (runs.where(at_edge).withColumn("__apart", apart).withColumn("__streak", F.sum("__apart").over(by_key))
+              .groupBy(*keys, "__streak").agg(*measures))
+    columns = [*keys, "session_start", "session_end", "events"]
+    return runs.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
+
+
 def group_percentiles(df: DataFrame, c: str, keys: Sequence[str], probs: Sequence[float],
                       names: Sequence[str]) -> DataFrame:
     """Exact interpolated percentiles per group (continuous, like percentile_cont)."""

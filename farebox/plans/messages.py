@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import wallclock_micros
 from farebox.operators.aggregates import top_k
 from farebox.operators.messages import decode_delimited, decode_rides, encode_delimited, encode_rides, evolve_ride_versions
+from farebox.operators.windows import streaks
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
 
@@ -29,15 +30,10 @@ def ride_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
                           "pu_location_id", "compatible")
 
 
-def longest_session_route(spark: SparkSession, folder: str, gap: str = "5 minutes") -> DataFrame:
-    """The (pickup, dropoff) zone pair with the longest streak of dropoffs at most ``gap``
-    apart. Spark's session windows merge events exactly one gap apart, as the streak rule asks."""
+def longest_session_route(spark: SparkSession, folder: str, gap_seconds: int = 300) -> DataFrame:
+    """The (pickup, dropoff) zone pair with the longest streak of dropoffs at most ``gap_seconds`` apart."""
     green = read_table(spark, folder, "green_trips", ["PULocationID", "DOLocationID", "lpep_dropoff_datetime"])
-    t = green.where(F.col("lpep_dropoff_datetime").isNotNull()).withColumn(
-        "__ts", F.col("lpep_dropoff_datetime").cast("timestamp"))
-    sessions = t.groupBy("PULocationID", "DOLocationID", F.session_window("__ts", gap).alias("s")).agg(
-        F.min("lpep_dropoff_datetime").alias("session_start"), F.max("lpep_dropoff_datetime").alias("session_end"),
-        F.count(F.lit(1)).alias("trips"))
+    sessions = streaks(green, "lpep_dropoff_datetime", ["PULocationID", "DOLocationID"], gap_seconds).withColumnRenamed("events", "trips")
     best = top_k(sessions, [F.col("trips").desc(), F.col("session_start").asc(), F.col("PULocationID").asc_nulls_last(),
                             F.col("DOLocationID").asc_nulls_last()], 1)
     return best.select("PULocationID", "DOLocationID", "session_start", "session_end", "trips")
