@@ -28,7 +28,7 @@ def test_merge_rewrites_only_the_days_it_touches(spark):
     expected = {(1, one, 1.0), (2, one, 2.0), (1, two, 3.0), (None, two, 40.0), (7, None, 50.0), (8, None, 6.0), (9, three, 9.0)}
     for source in (delivery, delivery, delivery.limit(0)):
         merge_into_partitions(spark, source, path, ["id", "day"], "day", root)
-        rows = spark.read.schema(delivery.schema).parquet(path).collect()
+        rows = spark.read.schema(delivery.schema).parquet(path).select("id", "day", "amount").collect()
         assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
     after = files_of(path)
     untouched = {f: t for f, t in before.items() if "day=2020-01-01" in f}
