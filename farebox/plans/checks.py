@@ -17,17 +17,25 @@ from farebox.operators.quality import (ContractViolation, accepted_value_violati
                                        contract_differences, duplicate_keys, freshness,
                                        not_null_counts, scalar_checks, violation_counts,
                                        write_under_contract)
-from farebox.plans.warehouse import _fact
+from farebox.plans.warehouse import FACT_TRIPS_SQL, _fact
 from farebox.session import run_folder
 from farebox.sources.tables import read_table
 
 
+REQUIRED_FACT_COLUMNS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id",
+                         "passenger_count", "payment_type"]
+
+
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
-    cols = ["trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
-            "dropoff_location_id", "passenger_count", "payment_type"]
+    cols = ["trip_id", *REQUIRED_FACT_COLUMNS]
     return not_null_counts(_fact(spark, folder).select(*cols), cols)
 
 
+# A trip id is a hash and never null.
+NOT_NULL_VIOLATIONS_SQL = f"WITH fact AS ({FACT_TRIPS_SQL}) SELECT 'trip_id' AS column_name, 0 AS violations " + " ".join(
+    f"UNION ALL SELECT '{c}', count(*) - count({c}) FROM fact" for c in REQUIRED_FACT_COLUMNS)
+
+
 def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["VendorID", "tpep_pickup_datetime", "PULocationID"]
     return duplicate_keys(read_table(spark, folder, "yellow_trips", keys), keys)
