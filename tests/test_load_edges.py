@@ -72,3 +72,12 @@ def test_rejected_file_keeps_one_ledger_row(spark, data_root, tmp_path):
         loads.ingest_with_fallback(spark, raw, result, ledger, "r1", loads.INGEST_TIME)
     rows = spark.read.parquet(ledger)
     assert rows.count() == rows.select("source_file").distinct().count() == raw.select("source_file").distinct().count()
+
+
+def test_database_is_read_in_ranges_and_whole(spark):
+    url = f"jdbc:derby:memory:ranges_{time.time_ns()};create=true"
+    rows = spark.createDataFrame([(n, None if n == 3 else datetime(2019, 1, n)) for n in range(1, 29)], "n int, at timestamp")
+    loads.load_database(rows, url, "EVENTS", "overwrite")
+    back = loads.read_database(spark, url, "EVENTS", "at", "2019-01-05 00:00:00", "2019-01-20 00:00:00", 3)
+    parts = back.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 3 and sorted(r.n for r in back.collect()) == list(range(1, 29))
