@@ -522,20 +522,28 @@ SELECT j.*, z.borough, z.zone AS zone_name FROM j JOIN taxi_zones z ON j.zone =
 """
 
 
+def export_copies(report: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write a report as header CSV and as JSON lines below ``root``; both copies read back with its types.
+
+    The report is computed once and stored first: sums of doubles may differ in their last digits
+    when they are computed again.
+    """
+    spark, schema, time = report.sparkSession, report.schema, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    stored = spark.read.schema(schema).parquet(f"{root}/report")
+    # Spark writes doubles with their shortest exact form, so they read back unchanged.
+    stored.write.mode("overwrite").options(header=True, **time).csv(f"{root}/csv")
+    stored.write.mode("overwrite").options(**time).json(f"{root}/json")
+    return (spark.read.schema(schema).options(header=True, **time).csv(f"{root}/csv"),
+            spark.read.schema(schema).options(**time).json(f"{root}/json"))
+
+
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the location report as header CSV and as JSON lines, read both back with the
     declared types, and return the CSV copy after checking the JSON copy holds the same rows."""
     report = monthly_location_revenue_report(spark, folder).select(
         "revenue_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "avg_monthly_trip_distance")
-    schema = report.schema
-    root = run_folder(spark, "report_export")
-    # Spark writes doubles with their shortest exact form, so they read back unchanged.
-    report.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{root}/csv")
-    report.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{root}/json")
-    csv_copy = (spark.read.schema(schema).option("header", True)
-                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{root}/csv"))
-    json_copy = (spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-                 .json(f"{root}/json"))
+    csv_copy, json_copy = export_copies(report, run_folder(spark, "report_export"))
     mismatched = csv_copy.exceptAll(json_copy).limit(1).count() + json_copy.exceptAll(csv_copy).limit(1).count()
     if mismatched:
         raise ValueError("the CSV and JSON copies of the report differ")

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators.quality import ContractViolation, write_under_contract
 from farebox.operators.statements import append_run, latest_run_view, run_sql
@@ -77,3 +79,10 @@ def test_duration_model_beats_the_mean(spark, data_root):
     assert len(found) == trips.where("lpep_pickup_datetime >= '2020-07-01'").count() and found.predicted_duration.notna().all()
     error = (found.duration_minutes - found.predicted_duration).abs().mean()
     assert error <= 0.6 * (found.duration_minutes - mean).abs().mean()
+
+
+def test_exported_copies_agree_if_sums_change_when_computed_again(spark):
+    changing = F.udf(lambda: random.random(), "double").asNondeterministic()
+    copies = reports.export_copies(spark.range(20).withColumn("total", changing()), run_folder(spark, "export-test"))
+    written, again = (sorted(map(tuple, c.collect())) for c in copies)
+    assert written == again and len(written) == 20
