@@ -198,17 +198,14 @@ class Detector:
         return F.array_sort(F.concat(sure, F.transform(F.filter(measured, selected), lambda s: brief(s, s["kind"]))))
 
 
-def _examples(found: DataFrame, most: int) -> DataFrame:
-    """Labelled spans: certain ones and respellings of them (1), proposals that cannot be personal data (0).
-
-    At most ``most`` spans of each class are used, chosen by hash.
-    """
+def _examples(found: DataFrame) -> DataFrame:
+    """Labelled spans: certain ones and respellings of them (1), proposals that cannot be personal data (0)."""
     def flat(column: str, label: int) -> DataFrame:
         spans = found.select(F.explode(column).alias("s"))
         if not label:
             spans = spans.where(_fails_all(F.col("s")) | _something_else(F.col("s")))
-        return (spans.select(_kind_of(F.col("s")).alias("kind"), "s.hit", "s.before", "s.after", F.lit(label).alias("label"),
-                             F.xxhash64("s.hit", "s.before").alias("order")).orderBy("order", "hit", "before").limit(most))
+        return spans.select(_kind_of(F.col("s")).alias("kind"), "s.hit", "s.before", "s.after", F.lit(label).alias("label"),
+                            F.xxhash64("s.hit", "s.before").alias("order"))
 
     yes = flat("certain", 1)
     spelled = F.when(F.col("order") % 2 == 0, F.regexp_replace("hit", "@", " [at] ")).otherwise(
@@ -219,23 +216,24 @@ def _examples(found: DataFrame, most: int) -> DataFrame:
     return yes.unionByName(respelled).unionByName(flat("proposed", 0))
 
 
-def train(found: DataFrame, most: int = 10_000, trees: int = 8, depth: int = 4, precision: float = 0.98) -> Detector:
+def train(found: DataFrame, trees: int = 8, depth: int = 4, precision: float = 0.98) -> Detector:
     """Fit the trees on the columns of :func:`candidates` and calibrate a threshold per kind.
 
-    ``most`` bounds the examples of each class. A quarter of them, by hash, is held out; a kind's
-    threshold is the lowest score from which held-out precision is at least ``precision``.
+    Every example counts; those with equal features are one weighted row. A quarter of them, by hash, is held
+    out; a kind's threshold is the lowest score from which held-out precision is at least ``precision``.
     """
-    rows = saved(_examples(found, most).select(
+    rows = saved(_examples(found).select(
         "kind", F.col("label").cast("double").alias("label"), F.array(*features(F.col("hit"), F.col("before"), F.col("after"))).alias("inputs"),
-        (F.pmod("order", F.lit(4)) == 0).alias("held_out")), "personal-data")
-    sizes = {r[0]: r[1] for r in rows.where("not held_out").groupBy("label").count().collect()}
+        (F.pmod("order", F.lit(4)) == 0).alias("held_out")).groupBy("kind", "label", "inputs", "held_out").agg(
+            F.count(F.lit(1)).cast("double").alias("weight")), "personal-data")
+    sizes = {r[0]: r[1] for r in rows.where("not held_out").groupBy("label").agg(F.sum("weight")).collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 20:
         return Detector()
-    fit = rows.where("not held_out").select("label", array_to_vector("inputs").alias("features")).coalesce(2)
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, cacheNodeIds=False).fit(fit)
+    fit = rows.where("not held_out").select("label", "weight", array_to_vector("inputs").alias("features"))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, cacheNodeIds=False, weightCol="weight").fit(fit)
     detector = Detector(list(zip(model.trees, model.treeWeights)))
     bins = (rows.where("held_out").groupBy("kind", F.floor(detector.score(F.col("inputs")) * 100).alias("bin"))
-            .agg(F.sum("label").alias("yes"), F.count(F.lit(1)).alias("n")).collect())
+            .agg(F.sum(F.col("label") * F.col("weight")).alias("yes"), F.sum("weight").alias("n")).collect())
     for kind in KINDS:
         yes = n = 0
         for row in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["bin"]):

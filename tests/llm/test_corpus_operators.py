@@ -150,6 +150,16 @@ def test_personal_data_in_other_spellings_is_selected(spark):
     assert not any(spans[i] for i in range(4, 1500, 6))
 
 
+def test_rare_kind_is_learnt_among_many_others(spark):
+    """A made-up corpus with 60,000 mail addresses and few phone numbers."""
+    rng, texts = random.Random(5), [" ".join(f"u{i}x{j}@host.example" for j in range(200)) for i in range(300)]
+    for i in range(450):
+        phone = f"{rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+        texts.append([f"so call +1 {phone} now", f"so call {phone} now", f"order {rng.randint(10**6, 10**8)}x of 2024-01-{i % 28 + 1:02} came"][i % 3])
+    spans = {r.doc_id: r.spans for r in personal_data.span_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(spans[i] == "phone:8:20" for i in range(301, 750, 3))
+
+
 def test_quality_separates_junk_on_held_out_rows(spark):
     rows = [(i, sentence(i, 60) if i % 3 else sentence(i, 60).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(300)]
     table = spark.createDataFrame([*rows, (300, None, None), (301, "", None)], "doc_id long, text string, quality int")
