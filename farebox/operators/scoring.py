@@ -1,12 +1,13 @@
 """Model application per partition, document embedding and exact nearest-neighbour retrieval.
 
-Models run in ``mapInPandas``: Arrow batches of bounded size move between the JVM and Python,
-never single rows. Retrieval compares vectors block by block in numpy and keeps only the best
+Models run on Arrow batches of bounded size that move between the JVM and Python, never on
+single rows. Retrieval compares vectors block by block in numpy and keeps only the best
 k per query from each block, so no (query, candidate) pair ever becomes a row.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -85,46 +86,59 @@ def unit_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
               .select("id", F.transform("__v", lambda x: x.cast("double") / F.col("__norm")).alias("vec")))
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+def closest(q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.ndarray, k: int, rows: int = 64) -> pd.DataFrame:
+    """The ``k`` rows of ``c`` with the highest inner product for each row of ``q``, without its own id (ties: smaller id).
+
+    ``rows`` queries at a time meet all candidates in one product. It only picks who may be among the best: its last
+    digits depend on the place in the matrix, so those are scored again one by one and copies tie exactly.
+    """
+    found = []
+    for at in range(0, len(q), rows):
+        ids = q_ids[at:at + rows]
+        products = q[at:at + rows] @ c.T
+        products[ids[:, None] == c_ids[None, :]] = -np.inf
+        least = np.partition(products, -k, axis=1)[:, -k] - 1e-9 if len(c) > k else np.full(len(ids), -np.inf)
+        for i, vector in enumerate(q[at:at + rows]):
+            near = np.flatnonzero((products[i] >= least[i]) & (products[i] > -np.inf))
+            score = (c[near] * vector).sum(axis=1)
+            best = np.lexsort((c_ids[near], -score))[:k]
+            found.append((np.full(len(best), ids[i]), c_ids[near[best]], score[best]))
+    columns = [np.concatenate(part) for part in zip(*found)] or [[], [], []]
+    return pd.DataFrame(dict(zip(["query_id", "neighbour_id", "score"], columns)))
+
+
+def block_count(n: int, cores: int, block_rows: int) -> int:
+    """Blocks of about ``block_rows``, or smaller ones of 2,048 at least while their pairs are fewer than four for each core."""
+    return max(1, -(-n // block_rows), min(-(-n // 2048), math.isqrt(4 * cores)))
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = 65_536) -> DataFrame:
     """Exact top-k cosine neighbours of every vector among the others (ties: smaller id).
 
-    Vectors are hashed into B blocks of about ``block_rows``. Each query block meets each
-    candidate block once in a grouped pandas task that multiplies the two matrices and keeps
-    the k best candidates per query; a final window keeps the k best of those B*k. Task memory
-    is bounded by two blocks, whatever the table size.
+    Vectors are hashed into B blocks of at most about ``block_rows``. Each query block meets each
+    candidate block once in a grouped pandas task that keeps the k best candidates per query; a final
+    window keeps the k best of those B*k. Every vector is sent 2*B times, so blocks are as large as
+    a task can hold, and only small tables are cut further to give every core some of the B*B tasks.
     """
     n = vectors.count()
-    blocks = max(1, -(-n // block_rows))
-    tagged = vectors.withColumn("__blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    queries = tagged.select(F.col("__blk").alias("qblk"), "id", "vec", F.lit("q").alias("side"))
-    candidates = tagged.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qblk"), "id", "vec",
-                               F.col("__blk").alias("cblk")).select("qblk", "cblk", "id", "vec", F.lit("c").alias("side"))
-    queries = queries.withColumn("cblk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    both = queries.select("qblk", "cblk", "id", "vec", "side").unionByName(candidates)
-    out_schema = "query_id bigint, neighbour_id bigint, score double"
-
-    def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf.side == "q"]
-        c = pdf[pdf.side == "c"]
-        if q.empty or c.empty:
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = block_count(n, cores, block_rows)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return vectors.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(own),
+                              F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other)).groupBy("qblk", "cblk")
+
+    def matrix(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        x = np.stack(block["vec"].to_numpy())
+        usable = np.isfinite(x).all(axis=1)
+        return x[usable], block["id"].to_numpy(dtype=np.int64)[usable]
+
+    def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
             return pd.DataFrame({"query_id": [], "neighbour_id": [], "score": []})
-        qm = np.vstack(q.vec.to_numpy())
-        cm = np.vstack(c.vec.to_numpy())
-        qid = q.id.to_numpy(dtype=np.int64)
-        cid = c.id.to_numpy(dtype=np.int64)
-        sims = qm @ cm.T
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        rows = []
-        take = min(k, len(cid))
-        for i in range(len(qid)):
-            # Sort by score descending, then neighbour id ascending.
-            order = np.lexsort((cid, -sims[i]))[:take]
-            for j in order:
-                if np.isfinite(sims[i, j]):
-                    rows.append((qid[i], cid[j], float(sims[i, j])))
-        return pd.DataFrame(rows, columns=["query_id", "neighbour_id", "score"])
-
-    partial = both.groupBy("qblk", "cblk").applyInPandas(best, out_schema)
+        return closest(*matrix(queries), *matrix(candidates), k)
+
+    partial = dealt("qblk", "cblk").cogroup(dealt("cblk", "qblk")).applyInPandas(best, "query_id bigint, neighbour_id bigint, score double")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("neighbour_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "score")

@@ -200,6 +200,20 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert not any(k[0] == 99 for k in got)
 
 
+def test_vectors_are_sent_to_few_blocks():
+    assert scoring.block_count(600_000, 12, 65_536) == 10
+    assert [scoring.block_count(n, 12, 65_536) for n in (0, 2048, 5000, 100_000)] == [1, 1, 3, 6]
+
+
+def test_copies_of_a_vector_are_ranked_by_id(spark):
+    rng = np.random.default_rng(3)
+    kinds = rng.normal(size=(3, 16))
+    df = spark.createDataFrame([(i, [float(x) for x in kinds[i % 3]]) for i in range(300)], "vec_id bigint, embedding array<double>")
+    got = scoring.nearest_neighbours(scoring.unit_vectors(df, "vec_id", "embedding"), 4, block_rows=70).collect()
+    assert {(r.query_id, r.rank): r.neighbour_id for r in got} == {
+        (q, rank + 1): n for q in range(300) for rank, n in enumerate([n for n in range(q % 3, 300, 3) if n != q][:4])}
+
+
 def test_running_max_before(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("a", 3, 9), ("b", 1, 1)], "k string, o int, v int")
     out = windows.running_max_before(df, "v", ["k"], [F.col("o")], "m")
