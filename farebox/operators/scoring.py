@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,16 +64,19 @@ def hashing_embedder(dim: int = 64) -> Callable[[pd.Series], list[np.ndarray]]:
 
 
 def embed_column(df: DataFrame, text_col: str, embedder: Callable[[pd.Series], list[np.ndarray]],
-                 output: str = "embedding") -> DataFrame:
-    """Embed ``text_col`` batch by batch with ``embedder`` (Arrow batches via mapInPandas)."""
+                 output: str = "embedding", rows: int = 500) -> DataFrame:
+    """Embed ``text_col`` with ``embedder``, ``rows`` texts at a time; other columns pass through as Arrow data."""
     schema = T.StructType(df.schema.fields + [T.StructField(output, T.ArrayType(T.FloatType()))])
+    at = df.columns.index(text_col)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch[output] = [np.asarray(v, dtype=np.float32) for v in embedder(batch[text_col])]
-            yield batch
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                vectors = [np.asarray(v, dtype=np.float32) for v in embedder(part.column(at).to_pandas())]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(vectors, pa.list_(pa.float32()))], schema.names)
 
-    return df.mapInPandas(apply, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def unit_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:

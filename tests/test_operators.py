@@ -214,6 +214,16 @@ def test_copies_of_a_vector_are_ranked_by_id(spark):
         (q, rank + 1): n for q in range(300) for rank, n in enumerate([n for n in range(q % 3, 300, 3) if n != q][:4])}
 
 
+def test_texts_are_embedded_in_small_portions(spark):
+    def sizes(texts):
+        return [np.array([len(texts), -1 if t is None else len(t)]) for t in texts]
+
+    table = spark.range(1300).selectExpr("id", "if(id = 7, null, repeat('x', int(id % 5))) AS body").coalesce(1)
+    got = {r.id: r.v for r in scoring.embed_column(table, "body", sizes, "v").collect()}
+    assert len(got) == 1300 and max(v[0] for v in got.values()) <= 500
+    assert got[7][1] == -1 and got[9][1] == 4
+
+
 def test_running_max_before(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("a", 3, 9), ("b", 1, 1)], "k string, o int, v int")
     out = windows.running_max_before(df, "v", ["k"], [F.col("o")], "m")
