@@ -230,3 +230,14 @@ def test_running_max_before(spark):
     assert sorted(rows(out, "k", "o", "m")) == [("a", 1, None), ("a", 2, 5), ("a", 3, 5), ("b", 1, None)]
 
 
+def parses(df):
+    """How often the optimised plan of ``df`` parses JSON."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+def test_rides_are_parsed_once(spark):
+    rides = spark.createDataFrame([('{"PULocationID": "4", "tpep_pickup_datetime": 1000, "total_amount": 2.5}',), ("[1]",), (None,)], "msg_value string")
+    valid = messages.decode_rides(rides).where("valid").select("PULocationID", "DOLocationID", "total_amount", F.unix_millis(
+        F.col("pickup_datetime").cast("timestamp")))
+    assert parses(valid) == 1
+    assert rows(valid) == [(4, None, 2.5, 1000)]
