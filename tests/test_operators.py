@@ -241,3 +241,11 @@ def test_rides_are_parsed_once(spark):
         F.col("pickup_datetime").cast("timestamp")))
     assert parses(valid) == 1
     assert rows(valid) == [(4, None, 2.5, 1000)]
+
+
+def test_pickup_events_are_parsed_once(spark):
+    events = spark.createDataFrame([('{"PULocationID": 4, "tpep_pickup_datetime": "2025-03-10 00:00:05"}',),
+                                    ('{"PULocationID": 4, "tpep_pickup_datetime": "2025-3-10"}',)], "msg_value string")
+    timed = messages.decode_pickups(events).where("PULocationID IS NOT NULL AND pickup_time IS NOT NULL")
+    assert parses(timed) == 1
+    assert rows(timed, "PULocationID", F.col("pickup_time").cast("string")) == [(4, "2025-03-10 00:00:05")]
