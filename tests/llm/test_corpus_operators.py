@@ -232,6 +232,16 @@ def test_encodings_are_the_models_own(spark):
         assert texts[r.doc_id] != "the world" or r.ids_crc32[0] == r.encoding_crc32
 
 
+def test_every_segmentation_is_returned_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["the world and the people", "big  World ☃.", "a", "", None]
+    pieces = segmentation.Pieces(path, 4, {})
+    for r in segmentation.segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect():
+        assert len(r.segmentations) == len(r.scores) == len({tuple(ids) for ids in r.segmentations}) > 0
+        assert [pieces.decode(ids) for ids in r.segmentations] == [texts[r.doc_id] or ""] * len(r.scores)
+        assert r.ids_crc32 == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in r.segmentations]
+
+
 def test_segmentations_are_the_best_and_decode():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = collections.Counter(segmentation.load(path).encode("hello big World, a hello to the world ☃ and to all " * 3))
