@@ -21,7 +21,9 @@ is learnt from; words that no text to learn from holds share the mass of one wor
 from __future__ import annotations
 
 import pickle
+import random
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -43,6 +45,9 @@ END = b""
 ENDINGS = 1024
 """Number of restaurants for word endings."""
 
+FEW = 32
+"""So many dishes are seated one by one; more of them side by side, a customer of each at a time."""
+
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
@@ -149,8 +154,8 @@ class Level:
     def chance(self, totals: np.ndarray, parent: np.ndarray) -> np.ndarray:
         return predictive(self.seats.customers(), self.seats.tables(), totals[:, self.restaurant], parent[self.above], self.discount, self.strength)
 
-    def sample(self, wanted: np.ndarray, totals: np.ndarray, parent: np.ndarray, reseats: int, rng: np.random.Generator) -> np.ndarray:
-        """Bring every dish to ``wanted`` customers, then seat up to ``reseats`` of each anew; its tables."""
+    def sample(self, wanted: np.ndarray, totals: np.ndarray, parent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """Bring every dish to ``wanted`` customers, then seat as many anew as it has; its tables."""
         opening = (self.strength + self.discount * totals[1, self.restaurant]) * parent[self.above]
         dishes = np.flatnonzero(self.seats.customers() != wanted)
         while len(dishes):
@@ -165,18 +170,52 @@ class Level:
             self.seats.put_back(seats, dishes)
             dishes = dishes[gap != 0]
         turn, dishes = 0, np.flatnonzero(wanted > 1)
-        while turn < reseats and len(dishes):
+        while len(dishes) > FEW:
             seats, goal, weight, again = self.seats.take(dishes), wanted[dishes], opening[dishes], np.arange(len(dishes))
-            while turn < reseats and 2 * len(again) >= len(dishes):
+            while len(again) > FEW and 2 * len(again) >= len(dishes):
                 seats.leave(again, rng)
                 seats.join(again, weight[again], self.discount, rng)
                 turn += 1
-                again = np.flatnonzero(goal > turn + 1)
+                again = np.flatnonzero(goal > turn)
             self.seats.put_back(seats, dishes)
             dishes = dishes[again]
+        if len(dishes):
+            seats = self.seats.take(dishes)
+            sizes = [seat_anew(size, weight, self.discount, rng) for size, weight in zip(
+                np.split(seats.size, np.searchsorted(seats.dish, np.arange(1, len(dishes)))), opening[dishes].tolist())]
+            self.seats.put_back(Seats(len(dishes), np.repeat(np.arange(len(dishes)), [*map(len, sizes)]), np.concatenate(sizes)), dishes)
         return self.seats.tables()
 
 
+def seat_anew(sizes: np.ndarray, opening: float, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Seat every customer of one dish anew, one after another; the sizes of its tables."""
+    # Only sizes are kept, so any order of the customers is as likely as another.
+    order = rng.permutation(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes))
+    size, seat, empty = sizes.tolist(), array("i", order.tobytes()), []
+    draw, span = random.Random(int(rng.integers(1 << 62))).random, opening + len(seat) - 1
+    for customer, table in enumerate(seat):
+        size[table] -= 1
+        if not size[table]:
+            empty.append(table)
+        while True:
+            # Follow one of the others, or refuse: a table of n is then joined with weight n - discount.
+            place = draw() * span - opening
+            if place < 0:
+                if not empty:
+                    empty.append(len(size))
+                    size.append(0)
+                table = empty.pop()
+                break
+            other = int(place)
+            table = seat[other if other < customer else other + 1]
+            if (place - other) * size[table] >= discount:
+                break
+        size[table] += 1
+        seat[customer] = table
+    found = np.array(size)
+    return found[found > 0]
+
+
 def predictive(customers, tables, totals, parent, discount: float, strength: float):
     """Chance of a dish given its customers and tables, its restaurant's totals of both, and its parent's chance."""
     return (customers - discount * tables + (strength + discount * totals[1]) * parent) / (strength + totals[0])
@@ -188,7 +227,6 @@ class Settings:
     """The ending of each frequent word. Contexts are numbered: first these words, then endings."""
     samples: int = 2
     burn_in: int = 2
-    reseats: int = 16
     discount: float = 0.8
     strength: float = 1.0
 
@@ -202,9 +240,9 @@ class Settings:
         return np.where(context < frequent, self.endings[np.minimum(context, frequent - 1)], context - frequent)
 
 
-def _squeeze(array: np.ndarray) -> bytes:
-    """An array's first bytes, then its second ones and so on, which compresses better than number by number."""
-    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.dtype.itemsize).T
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then its second ones and so on, which compresses better than number by number."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.dtype.itemsize).T
     return zstandard.compress(planes.tobytes(), 1)
 
 
@@ -248,7 +286,7 @@ def seat_words(entries: list[dict[str, np.ndarray]], settings: Settings, totals:
     for turn in range(settings.burn_in + settings.samples):
         top_chance = top.chance(totals, base)
         mid_chance = mid.chance(totals, top_chance)
-        low_tables = low.sample(low_count, totals, mid_chance, settings.reseats, rng)
+        low_tables = low.sample(low_count, totals, mid_chance, rng)
         mid_customers = direct + np.bincount(above, low_tables, len(middle)).astype(np.int64)
         mid_tables = _settle(mid, mid_customers, totals, top_chance, settings, rng, turn)
         top_customers = np.bincount(mid.above, mid_tables, len(word)).astype(np.int64)
@@ -272,7 +310,7 @@ def _settle(level: Level, wanted: np.ndarray, totals: np.ndarray, parent: np.nda
     if turn == 0:
         some = np.flatnonzero(wanted)
         level.seats.dish, level.seats.size = some, wanted[some].copy()
-    return level.sample(wanted, totals, parent, settings.reseats, rng)
+    return level.sample(wanted, totals, parent, rng)
 
 
 def pair_seats(model: dict[str, np.ndarray], entry: dict[str, np.ndarray], settings: Settings) -> dict[str, np.ndarray]:

@@ -223,3 +223,27 @@ def test_pipeline(spark, tmp_path):
 
 def test_free_name(docs):
     assert free_name(docs, "key") == "key_"
+
+
+@pytest.mark.parametrize("dishes", [2, 40])
+def test_a_sweep_seats_as_many_customers_anew_as_there_are(dishes):
+    """Where a new table is almost certain, customers who all shared one spread over a table each."""
+    one = np.zeros(dishes, np.int64)
+    level = language_model.Level(one, one, language_model.Seats(dishes, np.arange(dishes), np.full(dishes, 300)), 0.8, 1e12)
+    tables = level.sample(np.full(dishes, 300), np.zeros((2, 1)), np.ones(1), np.random.default_rng(5))
+    # Side by side, whoever leaves is drawn anew each time, so about a third stay.
+    assert (tables == 300 if dishes == 2 else tables > 150).all() and level.seats.customers().tolist() == [300] * dishes
+
+
+def test_seating_one_dish_anew_keeps_the_right_number_of_tables():
+    """Mean number of tables over many sweeps, against the sum over all seatings (generalised Stirling numbers)."""
+    customers, opening, discount = 40, 2.0, 0.8
+    ways, tables = np.eye(customers + 1)[1], np.arange(customers + 1)
+    for n in range(1, customers):
+        ways = np.append(0, ways[:-1]) + np.maximum(n - discount * tables, 0) * ways
+    weight = ways * opening ** tables
+    rng, sizes, found = np.random.default_rng(3), np.array([customers]), []
+    for _ in range(4000):
+        sizes = language_model.seat_anew(sizes, opening, discount, rng)
+        found.append(len(sizes))
+    assert sizes.sum() == customers and abs(np.mean(found) - (weight * tables).sum() / weight.sum()) < 0.15
