@@ -376,7 +376,8 @@ def read_blocks(docs: DataFrame, frequent: list[bytes], parts: int, tokens: int
             entries = [(p, _pack(word=_steps(code[a:b] // np.uint64(parts)), run=run_of[a:b].astype(np.int32), context=pair_context[before[a]:before[b]],
                                  count=count[before[a]:before[b]].astype(np.int32)))
                        for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            bodies = [_squeeze(t.astype(np.int32)) for t in np.split(place, np.cumsum(sizes)[:-1])]
+            # A text's sums need its pairs in no order, and sorted ones compress better.
+            bodies = [_squeeze(_steps(np.sort(t)).astype(np.int32)) for t in np.split(place, np.cumsum(sizes)[:-1])]
             key = pa.concat_arrays(keys)
             empty = pa.nulls(len(entries), key.type)
             yield pa.RecordBatch.from_arrays([
@@ -508,7 +509,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         seen = np.concatenate([np.repeat(a["seen"], a["run"]) for a in parts_])
         score = np.concatenate([a["score"] for a in parts_]).astype(float)
         base = np.log10((seen + 1) / (learnt + vocabulary + 1))
-        rows = [_unsqueeze(t.as_py(), "<i4") for t in texts.column("data")]
+        rows = [np.cumsum(_unsqueeze(t.as_py(), "<i4")) for t in texts.column("data")]
         return pa.table({
             "key": texts.column("key"), "learn": texts.column("learn"), "n_tokens": pa.array([len(r) for r in rows], pa.int64()),
             "n_known": pa.array([int((seen[r] > 0).sum()) for r in rows], pa.int64()),
