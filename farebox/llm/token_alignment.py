@@ -10,7 +10,7 @@ Of two tokens that end together the shorter one is the end of the longer. So the
 alone say which pairs can occur: at most one for each byte of all their tokens, whatever the corpus.
 
 Neither tokenizer joins what lies on both sides of a space after a word, so texts are cut there and
-each distinct stretch is tokenised once for a batch of tasks.
+each distinct stretch is tokenised once for a batch of tasks, together with other new ones.
 
 Defined cases: a null or empty text has no tokens, nor has one that either tokenizer changes, as by
 normalising it; ties for a token's most frequent partner all count as such.
@@ -21,9 +21,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,15 +100,16 @@ class Aligner:
         self.left_size, self.right_size = (np.array([*map(len, tokens)]) for tokens in (self.left_bytes, self.right_bytes))
         self.written = [f"{i}{end}" for tokens, ends in ((self.left_bytes, ",|"), (self.right_bytes, ",;"))
                         for i in range(len(tokens)) for end in ends]
-        self.refused: set[str] = set()
+        self.written_size = np.array([*map(len, self.written)])
         self.clear()
 
     def clear(self) -> None:
         """Forget all stretches. Compact arrays hold what is known of them, by their number."""
-        self.number: dict[str, int] = {}
+        self.number: defaultdict[str, int] = defaultdict()
+        self.number.default_factory = self.number.__len__
         self.groups: list[str] = []
+        self.refused: list[int] = []
         self.left_count, self.right_count, self.link_count, self.link = (array("i") for _ in range(4))
-        self.refused.clear()
 
     def _possible(self) -> np.ndarray:
         """Pairs (left id, right id) of which one token is the end of the other."""
@@ -126,44 +128,60 @@ class Aligner:
         body = " " + text
         return (_STRETCH.findall(body) if self.cuts else None) or [body]
 
-    def align(self, stretches: Iterable[str]) -> None:
-        """Number every new stretch and note its tokens, its groups as text and its links, which are numbers of pairs.
+    def encode(self, stretches: list[str], together: int = 50) -> tuple[list[list[int]], list[list[int]], list[int]]:
+        """Both tokenizers' ids of all stretches in a row, and how many bytes each stretch has.
 
-        A stretch that a tokenizer changes goes to ``refused`` instead.
+        Up to ``together`` stretches are encoded as one text, which ends after white space. One that a tokenizer
+        changes has neither ids nor bytes.
         """
-        new = [s for s in stretches if s not in self.number and s not in self.refused]
-        lefts = [e.ids for e in self.left.encode_batch(new, add_special_tokens=False)]
-        rights = self.right.encode([s[1:] for s in new], num_threads=1)
-        kept = []
-        for i, (stretch, left, right) in enumerate(zip(new, lefts, rights)):
-            if b"".join(map(self.left_bytes.__getitem__, left)) == b"".join(map(self.right_bytes.__getitem__, right)) == stretch.encode():
-                kept.append(i)
+        ends = [i for i, s in enumerate(stretches, 1) if i % together == 0 or s[-1].isspace() or not self.cuts]
+        runs = [stretches[a:b] for a, b in pairwise([0, *ends, len(stretches)]) if a < b]
+        texts = ["".join(run) for run in runs]
+        lefts = [e.ids for e in self.left.encode_batch(texts, add_special_tokens=False)]
+        rights, sizes = self.right.encode([t[1:] for t in texts], num_threads=1), []
+        for i, (run, text) in enumerate(zip(runs, texts)):
+            if b"".join(map(self.left_bytes.__getitem__, lefts[i])) == b"".join(map(self.right_bytes.__getitem__, rights[i])) == text.encode():
+                sizes.extend([len(s.encode()) for s in run])
+            elif len(run) == 1:
+                lefts[i], rights[i] = [], []
+                sizes.append(0)
             else:
-                self.refused.add(stretch)
-        if not kept:
+                *ids, own = self.encode(run, 1)
+                lefts[i], rights[i] = (list(chain.from_iterable(part)) for part in ids)
+                sizes.extend(own)
+        return lefts, rights, sizes
+
+    def align(self, write: bool) -> None:
+        """Note the tokens and links of every stretch numbered since the last call, and its groups as text if asked to.
+
+        Links are numbers of pairs. The numbers of stretches that a tokenizer changes go to ``refused``.
+        """
+        known = len(self.left_count)
+        new = list(islice(self.number, known, None))
+        if not new:
             return
+        lefts, rights, sizes = self.encode(new)
+        self.refused.extend(known + i for i, size in enumerate(sizes) if not size)
         # All stretches are aligned at once: both tokenizers end a token at the end of each.
-        new, lefts, rights = ([column[i] for i in kept] for column in (new, lefts, rights))
         left, right = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (lefts, rights))
-        _, left_end, right_end = np.intersect1d(np.cumsum(self.left_size[left]), np.cumsum(self.right_size[right]), True, True)
+        left_at, right_at, ends = np.cumsum(self.left_size[left]), np.cumsum(self.right_size[right]), np.cumsum(sizes)
+        both, left_end, right_end = np.intersect1d(left_at, right_at, True, True)
         links = self.pairs((left[left_end] << 32 | right[right_end]).astype(np.uint64))
-        left_last, right_last = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
-        left_last[left_end], right_last[right_end] = 1, 1
-        # A group's left tokens stand before its right ones.
-        group = np.cumsum(left_last) - left_last
-        order = np.empty(len(left) + len(right), np.int64)
-        order[np.arange(len(left)) + np.append(0, right_end + 1)[group]] = 2 * left + left_last
-        group = np.cumsum(right_last) - right_last
-        order[np.arange(len(right)) + left_end[group] + 1] = 2 * (len(self.left_size) + right) + right_last
-        parts = list(map(self.written.__getitem__, order.tolist()))
-        left_count, right_count = ([*map(len, ids)] for ids in (lefts, rights))
-        ends = np.cumsum(np.add(left_count, right_count)).tolist()
-        self.groups.extend("".join(parts[a:b]) for a, b in zip([0, *ends], ends))
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        link_ends = np.searchsorted(left_end, np.cumsum(left_count) - 1) + 1
-        for kept_in, values in ((self.left_count, left_count), (self.right_count, right_count),
-                                (self.link_count, np.diff(link_ends, prepend=0)), (self.link, links)):
-            kept_in.frombytes(np.asarray(values, np.int32).tobytes())
+        left_count, right_count, link_count = (np.diff(np.searchsorted(at, ends, "right"), prepend=0) for at in (left_at, right_at, both))
+        if write:
+            left_last, right_last = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
+            left_last[left_end], right_last[right_end] = 1, 1
+            # A group's left tokens stand before its right ones.
+            group = np.cumsum(left_last) - left_last
+            order = np.empty(len(left) + len(right), np.int64)
+            order[np.arange(len(left)) + np.append(0, right_end + 1)[group]] = 2 * left + left_last
+            group = np.cumsum(right_last) - right_last
+            order[np.arange(len(right)) + left_end[group] + 1] = 2 * (len(self.left_size) + right) + right_last
+            text = "".join(map(self.written.__getitem__, order.tolist()))
+            text_ends = np.append(0, np.cumsum(self.written_size[order]))[np.cumsum(left_count + right_count)].tolist()
+            self.groups.extend([text[a:b] for a, b in pairwise([0, *text_ends])])
+        for kept_in, values in ((self.left_count, left_count), (self.right_count, right_count), (self.link_count, link_count), (self.link, links)):
+            kept_in.frombytes(values.astype(np.int32).tobytes())
 
 
 @cache
@@ -172,16 +190,20 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def _cut(aligner: Aligner, texts: pa.Array, rows: int = 1000, most: int = 300_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cut(aligner: Aligner, texts: pa.Array, write: bool, rows: int = 1000, most: int = 300_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of the stretches of some texts at a time, and where each text's end. A text without tokens has none."""
     for start in range(0, len(texts), rows):
-        cut = [aligner.stretches(t) if t else [] for t in texts.slice(start, rows).to_pylist()]
-        if len(aligner.number) > most:
+        if len(aligner.number) > most or write and len(aligner.groups) < len(aligner.number):
             aligner.clear()
-        aligner.align(set(chain.from_iterable(cut)))
+        cut = [aligner.stretches(t) if t else [] for t in texts.slice(start, rows).to_pylist()]
+        numbers, sizes = np.fromiter(map(aligner.number.__getitem__, chain.from_iterable(cut)), np.int64), np.array([*map(len, cut)])
+        aligner.align(write)
         if aligner.refused:
-            cut = [stretches if aligner.refused.isdisjoint(stretches) else [] for stretches in cut]
-        yield (np.fromiter(map(aligner.number.__getitem__, chain.from_iterable(cut)), np.int64), np.cumsum([*map(len, cut)]))
+            of_text, refused = np.repeat(np.arange(len(cut)), sizes), np.zeros(len(aligner.number), bool)
+            refused[aligner.refused] = True
+            sizes[of_text[refused[numbers]]] = 0
+            numbers = numbers[sizes[of_text] > 0]
+        yield numbers, np.cumsum(sizes)
 
 
 def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> np.ndarray:
@@ -190,7 +212,7 @@ def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
         aligner = _aligner(byte_file, piece_file)
         total = np.zeros(len(aligner.pairs.keys), np.int64)
         for batch in batches:
-            for numbers, _ in _cut(aligner, batch.column(0)):
+            for numbers, _ in _cut(aligner, batch.column(0), False):
                 seen = np.bincount(numbers, minlength=len(aligner.number))
                 total += np.bincount(np.array(aligner.link, np.int64), np.repeat(seen, aligner.link_count), len(total)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
@@ -217,10 +239,10 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, key: str = "do
         best = count == highest[piece]
         for batch in batches:
             done = 0
-            for numbers, ends in _cut(aligner, batch.column(1)):
+            for numbers, ends in _cut(aligner, batch.column(1), True):
                 size, link = np.array(aligner.link_count, np.int64), np.array(aligner.link, np.int64)
-                first = np.cumsum(size) - size
-                by_link = (np.add.reduceat(v[link], first, dtype=np.int64) if len(link) else size for v in (best, count))
+                upto = np.append(0, np.cumsum(size))
+                by_link = (np.diff(np.append(0, np.cumsum(v[link]))[upto]) for v in (best, count))
                 columns = [pa.array(np.diff(np.append(0, np.cumsum(np.asarray(values, np.int64)[numbers]))[np.append(0, ends)]))
                            for values in (aligner.left_count, aligner.right_count, size, *by_link)]
                 written = numbers.tolist()

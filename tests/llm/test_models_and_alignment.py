@@ -179,6 +179,26 @@ def test_alignment(docs):
     assert token_alignment.align_texts(docs.limit(0), *files).count() == 0
 
 
+def test_new_stretches_are_tokenised_together():
+    """Far fewer texts than stretches reach the tokenizers, and one that they change leaves its neighbours' ids as they are."""
+    aligner, seen = token_alignment.Aligner(*(packing.tokenizer_file(f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))), []
+
+    class Noted:
+        def encode_batch(self, texts, **options):
+            seen.extend(texts)
+            return left.encode_batch(texts, **options)
+
+    left, aligner.left = aligner.left, Noted()
+    stretches = [f" stop{i}" for i in range(500)]
+    aligner.encode(stretches)
+    assert len(seen) == 10
+    odd = [*stretches[:70], " ▁odd", " last \n", *stretches[70:]]
+    lefts, rights, sizes = aligner.encode(odd)
+    assert [i for i, size in enumerate(sizes) if not size] == [70]
+    assert [i for ids in lefts for i in ids] == [i for s in odd if s != " ▁odd" for i in left.encode(s, add_special_tokens=False).ids]
+    assert [i for ids in rights for i in ids] == [i for s in odd if s != " ▁odd" for i in aligner.right.encode(s[1:])]
+
+
 def test_long_keys_stay_exact_beside_null_ones(spark, docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
     expected = {r.doc_id for r in docs.select("doc_id").collect()}
