@@ -219,6 +219,15 @@ def test_word_encodings_are_the_models_own():
         assert pieces.encode(text, segmentation.words_of(text)) == (np.array(own, "<i4").tobytes(), pieces.decode(own) == text.replace("▁", " "))
 
 
+def test_words_searched_side_by_side_equal_those_searched_alone():
+    path, rng = packing.tokenizer_file("piece_bpe_32k.model"), random.Random(5)
+    counts = collections.Counter(segmentation.load(path).encode("the tram runs late and the ferry early " * 9))
+    pieces = segmentation.Pieces(path, 4, counts)
+    words = sorted({"".join(rng.choice("aeinrst▁é日👍\n.") for _ in range(rng.randint(1, 20))) for _ in range(400)}, key=len, reverse=True)
+    total, gap, ids = pieces.search(words)
+    assert [*zip(total.tolist(), gap.tolist(), ids)] == [pieces.search_one(w) for w in words]
+
+
 def test_pipeline(spark, tmp_path):
     """Good texts stay once, whole and masked; poor ones, copies and near copies go."""
     rng = random.Random(11)
