@@ -24,7 +24,7 @@ import pickle
 import random
 import zlib
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -57,12 +57,11 @@ def _ending(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % ENDINGS
 
 
-class _Numbered(dict):
-    """Numbers words in the order in which they are first met."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
+def _numbered() -> defaultdict[bytes, int]:
+    """Numbers words in the order in which they are first met, after the end."""
+    numbers = defaultdict(None, {END: 0})
+    numbers.default_factory = numbers.__len__
+    return numbers
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -116,12 +115,12 @@ class Seats:
         order = np.argsort(dish, kind="stable")
         self.dish, self.size = dish[order], np.concatenate([self.size, seats.size])[order]
 
-    def leave(self, dishes: np.ndarray, rng: np.random.Generator) -> None:
-        """One customer of each given dish leaves, each as likely as the other."""
+    def leave(self, dishes: np.ndarray, rng: np.random.Generator, customers: np.ndarray | None = None) -> None:
+        """One customer of each given dish leaves, each as likely as the other. ``customers`` says how many each has, if known."""
         upto = np.cumsum(self.size)
         first = np.searchsorted(self.dish, dishes)
         below = upto[first] - self.size[first]
-        picked = below + (rng.random(len(dishes)) * self.customers()[dishes]).astype(np.int64)
+        picked = below + (rng.random(len(dishes)) * (self.customers()[dishes] if customers is None else customers)).astype(np.int64)
         self.size[np.searchsorted(upto, picked, "right")] -= 1
         taken = self.size > 0
         self.dish, self.size = self.dish[taken], self.size[taken]
@@ -173,7 +172,7 @@ class Level:
         while len(dishes) > FEW:
             seats, goal, weight, again = self.seats.take(dishes), wanted[dishes], opening[dishes], np.arange(len(dishes))
             while len(again) > FEW and 2 * len(again) >= len(dishes):
-                seats.leave(again, rng)
+                seats.leave(again, rng, goal[again])
                 seats.join(again, weight[again], self.discount, rng)
                 turn += 1
                 again = np.flatnonzero(goal > turn)
@@ -194,24 +193,23 @@ def seat_anew(sizes: np.ndarray, opening: float, discount: float, rng: np.random
     size, seat, empty = sizes.tolist(), array("i", order.tobytes()), []
     draw, span = random.Random(int(rng.integers(1 << 62))).random, opening + len(seat) - 1
     for customer, table in enumerate(seat):
-        size[table] -= 1
-        if not size[table]:
+        left = size[table] = size[table] - 1
+        if not left:
             empty.append(table)
-        while True:
-            # Follow one of the others, or refuse: a table of n is then joined with weight n - discount.
-            place = draw() * span - opening
-            if place < 0:
-                if not empty:
-                    empty.append(len(size))
-                    size.append(0)
-                table = empty.pop()
-                break
+        # Follow one of the others, or refuse: a table of n is then joined with weight n - discount.
+        while (place := draw() * span - opening) >= 0:
             other = int(place)
-            table = seat[other if other < customer else other + 1]
-            if (place - other) * size[table] >= discount:
+            chosen = seat[other if other < customer else other + 1]
+            if (place - other) * size[chosen] >= discount:
                 break
-        size[table] += 1
-        seat[customer] = table
+        else:
+            if not empty:
+                empty.append(len(size))
+                size.append(0)
+            chosen = empty.pop()
+        size[chosen] += 1
+        if chosen != table:
+            seat[customer] = chosen
     found = np.array(size)
     return found[found > 0]
 
@@ -355,7 +353,7 @@ def read_blocks(docs: DataFrame, frequent: list[bytes], parts: int, tokens: int
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {w: i for i, w in enumerate(frequent)}
-        block, keys, learn, texts, numbers = TaskContext.get().partitionId() << 32, [], [], [], _Numbered({END: 0})
+        block, keys, learn, texts, numbers = TaskContext.get().partitionId() << 32, [], [], [], _numbered()
 
         def close() -> Iterator[pa.RecordBatch]:
             nonlocal block
